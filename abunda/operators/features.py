@@ -77,19 +77,21 @@ def panel_profiles(current: DataFrame, cohort: DataFrame, panel: DataFrame) -> D
 
 def dense_vectors(rows: DataFrame, dictionary: DataFrame, samples: DataFrame,
                   size: int, value: str = "rel_abundance",
-                  out: str = "features") -> DataFrame:
+                  out: str = "features", fill=None) -> DataFrame:
     """One array of ``size`` doubles per sample of ``samples``.
 
     ``rows`` are long (sample_id, taxon, value); ``dictionary`` maps taxon to
     idx.  Entry i is the value of taxon i or 0; a sample without rows gets
-    all zeros.  Rows are collected per sample (one sample's profile, bounded
+    all zeros.  ``fill`` (a column of ``samples``) replaces 0 for absent
+    entries.  Rows are collected per sample (one sample's profile, bounded
     by the dictionary size).
     """
+    fill = F.lit(0.0) if fill is None else F.coalesce(fill, F.lit(0.0))
     entries = (rows.join(dictionary.select("taxon", "idx"), "taxon")
                .groupBy("sample_id")
                .agg(F.map_from_entries(F.collect_list(F.struct("idx", value))).alias("_m")))
     vec = F.transform(F.sequence(F.lit(0), F.lit(size - 1)),
-                      lambda i: F.coalesce(F.element_at("_m", i), F.lit(0.0)))
+                      lambda i: F.coalesce(F.element_at("_m", i), fill))
     if size == 0:
         vec = F.array().cast("array<double>")
     return (samples.join(entries, "sample_id", "left")
