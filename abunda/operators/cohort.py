@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abunda.functions import nan_to_null
+from abunda.operators.profiles import CURRENT_PROFILES_SQL
 
 SURGERY_HISTORY = "carcinoma_surgery_history"
 DEMOGRAPHICS = ["age", "gender", "country", "diet", "smoker", "ever_smoker", "alcohol"]
@@ -278,3 +279,13 @@ FROM ({COHORT_SAMPLES_SQL})
 WHERE study_condition IS NOT NULL AND study_condition <> 'carcinoma_surgery_history'
   AND sample_id IN (SELECT sample_id FROM ({current_profiles_sql}))
 """
+
+
+LABELED_COHORT_SQL = labeled_cohort_sql(CURRENT_PROFILES_SQL)
+
+DROP_EMPTY_COLUMNS_SQL = f"""
+SELECT column_name, non_null FROM (
+  UNPIVOT (SELECT count(COLUMNS(*)) FROM ({COHORT_SAMPLES_SQL}))
+  ON COLUMNS(*) INTO NAME column_name VALUE non_null
+) WHERE non_null > 0
+"""

@@ -11,11 +11,17 @@ from __future__ import annotations
 
 import math
 
+import numpy as np
+import pandas as pd
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 from abunda.functions import species_name
 from abunda.operators.ordering import rank_within
+from abunda.operators.cohort import LABELED_COHORT_SQL
+from abunda.operators.profiles import CURRENT_PROFILES_SQL
 
 PSEUDOCOUNT = 1e-6
 ONE_HOT_COLUMNS = ["gender", "country", "diet", "smoker", "ever_smoker", "alcohol"]
@@ -171,11 +177,27 @@ def clr_long(current: DataFrame, eps: float = PSEUDOCOUNT, dimension: int | None
                     "zero_clr"))
 
 
-def clr_array(col: str = "features", eps: float = PSEUDOCOUNT):
-    """CLR of a dense vector: ln(x + eps) minus its mean over the vector."""
-    logs = F.transform(F.col(col), lambda x: F.log(x + F.lit(eps)))
-    mean = F.aggregate(logs, F.lit(0.0), lambda a, x: a + x) / F.size(logs)
-    return F.transform(logs, lambda x: x - mean)
+def clr_dense(col: str = "features", eps: float = PSEUDOCOUNT, keep: list[int] | None = None):
+    """CLR of dense vectors: ln(x + eps) minus its mean over the vector,
+    optionally keeping only the positions ``keep``.
+
+    An Arrow-batched pandas UDF: each batch is one NumPy matrix, so a row
+    costs O(D).  (The same formula as nested SQL lambdas re-evaluates the
+    row mean for every element.)
+    """
+    positions = None if keep is None else np.asarray(keep, dtype=int)
+
+    @pandas_udf("array<double>")
+    def clr(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        logs = np.log(np.stack(vectors.to_numpy()).astype(float) + eps)
+        out = logs - logs.mean(axis=1, keepdims=True)
+        if positions is not None:
+            out = out[:, positions]
+        return pd.Series(list(out))
+
+    return clr(F.col(col))
 
 
 def taxon_share(rows: DataFrame, value: str = "rel_abundance") -> DataFrame:
@@ -204,3 +226,77 @@ def low_abundance_filter(shares: DataFrame, min_pct: float = 0.1) -> DataFrame:
 
 def log_eps(eps: float = PSEUDOCOUNT) -> float:
     return math.log(eps)
+
+
+# ----- the same results in SQL, for checking against another engine -----
+
+
+_SPECIES_EXPR = ("'s__' || CASE WHEN instr(taxon, 's__') > 0 "
+                 "THEN substr(taxon, instr(taxon, 's__') + 3) ELSE taxon END")
+
+TAXON_SPECIES_SQL = f"""
+SELECT DISTINCT taxon, {_SPECIES_EXPR} AS species FROM ({CURRENT_PROFILES_SQL})
+"""
+
+TAXON_DICTIONARY_SQL = f"""
+WITH t AS (SELECT DISTINCT taxon FROM ({CURRENT_PROFILES_SQL}))
+SELECT t.taxon, CAST(row_number() OVER (ORDER BY t.taxon) - 1 AS INTEGER) AS idx,
+       {_SPECIES_EXPR.replace('taxon', 't.taxon')} AS species,
+       tr.taxon_id IS NOT NULL AS in_tree, tr.taxon_id AS tree_id
+FROM t LEFT JOIN taxon_tree tr ON tr.lineage = t.taxon
+"""
+
+SCAN_PANEL_SQL = """
+SELECT species, min(line_no) AS first_line FROM (
+  SELECT regexp_replace(line, '^\\s+|\\s+$', '', 'g') AS species, line_no FROM panel_lines)
+WHERE species <> '' GROUP BY species
+"""
+
+PANEL_PROFILES_SQL = f"""
+SELECT sample_id, taxon, {_SPECIES_EXPR} AS species, rel_abundance
+FROM ({CURRENT_PROFILES_SQL})
+WHERE sample_id IN (SELECT sample_id FROM ({LABELED_COHORT_SQL}))
+  AND {_SPECIES_EXPR} IN (SELECT species FROM ({SCAN_PANEL_SQL}))
+"""
+
+ONE_HOT_DEMOGRAPHICS_SQL = f"""
+WITH c AS ({LABELED_COHORT_SQL}),
+v AS (
+  {" UNION ALL ".join(f"SELECT '{c}' AS col, {c} AS val, sample_id FROM c" for c in ONE_HOT_COLUMNS)}
+),
+lv AS (
+  SELECT col, val FROM (
+    SELECT col, val, row_number() OVER (PARTITION BY col ORDER BY val) AS r
+    FROM (SELECT DISTINCT col, val FROM v WHERE val IS NOT NULL))
+  WHERE r > 1
+)
+SELECT v.sample_id, lv.col || '_' || lv.val AS feature,
+       CASE WHEN v.val = lv.val THEN 1 ELSE 0 END AS value
+FROM v JOIN lv USING (col)
+"""
+
+STANDARDIZE_AGE_SQL = f"""
+WITH c AS (SELECT * FROM ({LABELED_COHORT_SQL}) WHERE age IS NOT NULL)
+SELECT sample_id, CASE WHEN stddev_pop(age) OVER () = 0 THEN 0.0
+  ELSE (age - avg(age) OVER ()) / stddev_pop(age) OVER () END AS age_z FROM c
+"""
+
+CLR_TRANSFORM_SQL = f"""
+WITH c AS ({CURRENT_PROFILES_SQL}),
+d AS (SELECT count(DISTINCT taxon) AS d FROM c),
+s AS (
+  SELECT sample_id, (sum(ln(rel_abundance + 1e-6)) + (any_value(d.d) - count(*)) * ln(1e-6))
+         / any_value(d.d) AS g
+  FROM c, d GROUP BY sample_id
+)
+SELECT c.sample_id, c.taxon, ln(c.rel_abundance + 1e-6) - s.g AS clr, ln(1e-6) - s.g AS zero_clr
+FROM c JOIN s USING (sample_id)
+"""
+
+TAXON_SHARE_SQL = f"""
+SELECT taxon, sum(rel_abundance) AS total,
+       100 * sum(rel_abundance) / sum(sum(rel_abundance)) OVER () AS share
+FROM ({CURRENT_PROFILES_SQL})
+WHERE sample_id IN (SELECT sample_id FROM ({LABELED_COHORT_SQL}))
+GROUP BY taxon
+"""

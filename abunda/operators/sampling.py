@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from abunda.functions import hash_key
 from abunda.operators.ordering import rank_within
+from abunda.operators.cohort import LABELED_COHORT_SQL
 
 
 def _ceil_fraction(n: int, num: int, den: int) -> int:
@@ -166,3 +167,20 @@ SELECT ranked.sample_id, ranked.healthy,
        CASE WHEN rk < test_q THEN 'test' WHEN rk < test_q + val_q THEN 'val' ELSE 'train' END AS split
 FROM ranked JOIN qq USING (healthy)
 """
+
+
+STRATIFIED_SPLIT_SQL = stratified_split_sql(LABELED_COHORT_SQL)
+
+UNDERSAMPLE_SQL = f"""
+WITH s AS ({STRATIFIED_SPLIT_SQL}),
+k AS (SELECT healthy, count(*) AS n FROM s WHERE split = 'train' GROUP BY healthy),
+m AS (SELECT healthy AS minority, n AS m FROM k ORDER BY n, healthy LIMIT 1),
+r AS (
+  SELECT s.*, row_number() OVER (PARTITION BY healthy
+         ORDER BY {_sql_hash(42, "undersample", "sample_id")}, sample_id) - 1 AS rk
+  FROM s WHERE split = 'train'
+)
+SELECT sample_id, healthy, split FROM r, m WHERE healthy = minority OR rk < m
+UNION ALL
+SELECT sample_id, healthy, split FROM s WHERE split <> 'train'
+"""

@@ -132,13 +132,13 @@ def panel_clr_datasets(data: StudyData, eps: float = fe.PSEUDOCOUNT):
     sample_zero = clr.groupBy("sample_id").agg(F.first("zero_clr").alias("_zero"))
     samples = data.cohort.select("sample_id", "healthy").join(sample_zero, "sample_id", "left")
     # absent panel taxa take the sample's zero_clr
-    whole = fe.dense_vectors(clr.join(names, "taxon"), names, samples, len(taxa),
+    whole = fe.dense_vectors(clr, names, samples, len(taxa),
                              value="clr", fill=F.col("_zero")).drop("_zero")
     plain = (whole.join(split, "sample_id")
              .withColumn("dataset", F.lit("50SPC_CLR"))
              .withColumn("synthetic", F.lit(False)).select(*ROW_COLUMNS))
 
-    panel_only = (vectors.withColumn("features", fe.clr_array("features", eps))
+    panel_only = (vectors.withColumn("features", fe.clr_dense("features", eps))
                   .join(split, "sample_id"))
     under = (sa.undersample(panel_only).withColumn("dataset", F.lit("50SPC_CLR_undersampled"))
              .withColumn("synthetic", F.lit(False)).select(*ROW_COLUMNS))
@@ -158,29 +158,33 @@ def raw_vectors(data: StudyData):
 
 
 def clr_pca_family(data: StudyData, min_pct: float = 0.1, variance: float = 0.95,
-                   eps: float = fe.PSEUDOCOUNT):
-    """Pre-projection rows and PCA fits of the three 'CLR_PCA_LowAbFilt*' datasets.
+                   eps: float = fe.PSEUDOCOUNT, balancings=BALANCINGS):
+    """Pre-projection rows and PCA fits of the 'CLR_PCA_LowAbFilt*' datasets.
 
     Per balancing: balance the raw train vectors, keep the taxa with at
     least ``min_pct`` percent of the (balanced) train total, CLR over all D
     taxa, keep the chosen positions, and fit PCA on train.
     Returns a list of (dataset, rows, fit) with rows before projection.
     """
-    vectors, dictionary, d = raw_vectors(data)
-    rows = vectors.join(data.split().select("sample_id", "split"), "sample_id")
+    vectors, _, _ = raw_vectors(data)
+    rows = cut_lineage(vectors.join(data.split().select("sample_id", "split"), "sample_id")
+                       .withColumn("dataset", F.lit("CLR_PCA_LowAbFilt")))
     out = []
-    for frame in _balanced("CLR_PCA_LowAbFilt", rows):
-        frame = cut_lineage(frame)
-        name = frame.select("dataset").first()["dataset"]
+    for suffix in balancings:
+        name = "CLR_PCA_LowAbFilt" + suffix
+        frame = rows.withColumn("dataset", F.lit(name))
+        if suffix == "_undersampled":
+            frame = sa.undersample(frame).withColumn("synthetic", F.lit(False))
+        elif suffix == "_smote":
+            frame = smote(frame)
+        else:
+            frame = frame.withColumn("synthetic", F.lit(False))
+        frame = cut_lineage(frame.select(*ROW_COLUMNS))
         train = frame.where(F.col("split") == "train")
         kept = [r.idx for r in fe.low_abundance_filter(fe.vector_share(train), min_pct)
                 .select("idx").orderBy("idx").collect()]
-        keep = F.array(*[F.lit(i) for i in kept]) if kept else F.array().cast("array<int>")
-        transformed = (frame.withColumn("_clr", fe.clr_array("features", eps))
-                       .withColumn("features",
-                                   F.transform(keep, lambda i: F.element_at("_clr", i + 1)))
-                       .drop("_clr"))
-        transformed = cut_lineage(transformed)
+        transformed = cut_lineage(
+            frame.withColumn("features", fe.clr_dense("features", eps, kept)))
         fit = fit_pca(transformed.where(F.col("split") == "train"), variance=variance)
         out.append((name, transformed, fit))
     return out
@@ -213,7 +217,6 @@ def all_datasets(data: StudyData):
 
 def pca_fit_of(data: StudyData, dataset: str = "CLR_PCA_LowAbFilt") -> tuple[DataFrame, PcaFit]:
     """Pre-projection rows and PCA fit of one CLR + PCA dataset."""
-    for name, rows, fit in clr_pca_family(data):
-        if name == dataset:
-            return rows, fit
-    raise KeyError(dataset)
+    suffix = dataset[len("CLR_PCA_LowAbFilt"):]
+    (_, rows, fit), = clr_pca_family(data, balancings=(suffix,))
+    return rows, fit

@@ -145,9 +145,8 @@ def _extract(spark, root, samples_of, purpose: str, quarantine: bool) -> DataFra
         current.select("sample_id").distinct(), "sample_id", "left_semi")
     rows = cut_lineage(tx.extract_rows(current, samples, st.taxon_tree))
     meta = [c for c in samples.columns if c != "sample_id"]
-    wd.write_wide_csv(wd.wide_cohort(samples, rows, meta), f"{out}/with_metadata")
-    wd.write_wide_csv(wd.wide_cohort(samples, rows, with_metadata=False),
-                      f"{out}/without_metadata")
+    wd.write_wide_csv(samples, rows, f"{out}/with_metadata", meta)
+    wd.write_wide_csv(samples, rows, f"{out}/without_metadata", with_metadata=False)
     return rows
 
 
@@ -199,11 +198,10 @@ def export_wide_cohort(spark: SparkSession, root: str) -> DataFrame:
     st = _study(spark, root)
     current, cohort = _labeled_with_rows(st)
     rows = tx.profiles_of(current, cohort)
-    wide = wd.wide_cohort(cohort, rows)
     out = scratch_path(spark, "wide")
-    wd.write_wide_csv(wide, f"{out}/with_metadata")
-    wd.write_wide_csv(wd.wide_cohort(cohort, rows, with_metadata=False), f"{out}/without_metadata")
-    return wide
+    wd.write_wide_csv(cohort, rows, f"{out}/with_metadata")
+    wd.write_wide_csv(cohort, rows, f"{out}/without_metadata", with_metadata=False)
+    return wd.wide_cohort(cohort, rows)
 
 
 def wide_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
@@ -211,7 +209,7 @@ def wide_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
     st = _study(spark, root)
     current, cohort = _labeled_with_rows(st)
     path = scratch_path(spark, "wide-roundtrip")
-    wd.write_wide_csv(wd.wide_cohort(cohort, tx.profiles_of(current, cohort)), path)
+    wd.write_wide_csv(cohort, tx.profiles_of(current, cohort), path)
     return wd.wide_to_long(wd.read_wide_csv(spark, path))
 
 
