@@ -171,7 +171,6 @@ def approx_neighbours(queries: DataFrame, candidates: DataFrame, k: int, by=("da
     from pyspark.ml.functions import array_to_vector
 
     by = list(by)
-    spark = queries.sparkSession
     q = queries.select(*by, _group_key(by).alias("_g"),
                        F.col(query_id).cast("string").alias("qid"),
                        F.col(features).alias("features"))
@@ -183,7 +182,7 @@ def approx_neighbours(queries: DataFrame, candidates: DataFrame, k: int, by=("da
     for g in groups:
         cg = c.where(F.col("_g") == g)
         n = cg.count()
-        n_clusters = max(1, min(n, math.ceil(n / cluster_rows)))
+        n_clusters = max(2, min(n, math.ceil(n / cluster_rows)))
         km = KMeans(k=n_clusters, seed=seed, featuresCol="_v", predictionCol="_cl",
                     maxIter=20).fit(cg.withColumn("_v", array_to_vector("features")))
         centres = np.array([np.asarray(v) for v in km.clusterCenters()])
@@ -209,8 +208,7 @@ def approx_neighbours(queries: DataFrame, candidates: DataFrame, k: int, by=("da
              .select("_g", "_cell", "qid", "features"))
     cells = _topk_cells(q_rep, c_rep, k, "euclidean", exclude_self, [], {})
     keys = q.select("_g", *by).distinct()
-    del spark
-    return (_best_k(cells.dropDuplicates(["_g", "qid", "cid"]), k).join(keys, "_g")
+    return (_best_k(cells, k).join(keys, "_g")
             .select(*by, "qid", "cid", F.col("rank").cast("int"), "distance"))
 
 

@@ -6,8 +6,10 @@ Here rows are range-partitioned on (group, order) instead, so every task
 holds a contiguous slice of the global order.  Counting the rows (and value
 sums) of each (slice, group) gives a small table whose prefix sums are the
 offsets of each slice; a window inside each slice then adds its local rank
-to that offset.  Both branches read the same range exchange, which Spark
-reuses, so the slice ids agree.
+to that offset.  The slice id of every row is stored by a checkpoint in the
+shared folder before either branch reads it: range boundaries come from a
+sample whose input order may differ between evaluations, so a recomputed
+slice id could disagree with the counted one.
 """
 
 from __future__ import annotations
@@ -17,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from abunda.session import cut_lineage
+
 
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,8 +40,8 @@ def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(group_cols)
     order = [_as_col(c) for c in order_cols]
-    ranged = (df.repartitionByRange(n, *[F.col(g) for g in groups], *order)
-              .withColumn("_slice", F.spark_partition_id()))
+    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(g) for g in groups], *order)
+                         .withColumn("_slice", F.spark_partition_id()))
 
     slice_aggs = [F.count(F.lit(1)).alias("_n")] + [
         F.sum(c).alias(f"_s_{c}") for c in sum_cols]

@@ -24,6 +24,7 @@ from abunda.operators import sampling as sa
 from abunda.operators import taxa as tx
 from abunda.operators.oversample import smote as smote_rows
 from abunda.plans import datasets as ds
+from abunda.plans import suite
 from abunda.session import cut_lineage, scratch_path
 from abunda.sources import datasets as dsio
 from abunda.sources import reports as rp
@@ -283,6 +284,12 @@ def stratified_split(spark: SparkSession, root: str) -> DataFrame:
     return _data(_study(spark, root), panel=False).split().select("sample_id", "healthy", "split")
 
 
+def split_distribution(spark: SparkSession, root: str) -> DataFrame:
+    """Class shares and row count of each split of the labeled cohort."""
+    split = _data(_study(spark, root)).split().withColumn("dataset", F.lit("cohort"))
+    return sa.class_distribution(split)
+
+
 def undersample(spark: SparkSession, root: str) -> DataFrame:
     """The split with a balanced, undersampled train part."""
     return sa.undersample(_data(_study(spark, root)).split()).select(
@@ -300,15 +307,19 @@ def class_distribution(spark: SparkSession, root: str) -> DataFrame:
     return sa.class_distribution(rows)
 
 
+def _panel_family(spark, root):
+    return ds.panel_datasets(_data(_study(spark, root), panel=True))
+
+
 def minority_class(spark: SparkSession, root: str) -> DataFrame:
-    """Minority label and counts of each dataset's training split."""
-    rows, _ = _all_datasets(spark, root)
+    """Minority label and counts of each panel dataset's training split."""
+    rows, _ = _panel_family(spark, root)
     return sa.minority_class(rows.where(F.col("split") == "train"))
 
 
 def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
-    """Five stratified folds over the training rows of every dataset."""
-    rows, _ = _all_datasets(spark, root)
+    """Five stratified folds over the training rows of every panel dataset."""
+    rows, _ = _panel_family(spark, root)
     return sa.stratified_folds(rows.where(F.col("split") == "train")
                                .select("dataset", "sample_id", "healthy"))
 
@@ -499,6 +510,21 @@ def grid_search(spark: SparkSession, root: str, grid=None) -> DataFrame:
     return result.table(spark)
 
 
+def model_suite(spark: SparkSession, root: str, run_id: str = "run_spark") -> DataFrame:
+    """The eleven classifiers on all twelve datasets (quick settings): one
+    predictions table, written with its evaluation and parameter log."""
+    rows, _ = _all_datasets(spark, root)
+    rows = cut_lineage(rows)
+    predictions, params = suite.run_suite(spark, rows, run_id, suite.QUICK)
+    predictions = cut_lineage(predictions)
+    path = scratch_path(spark, "model-suite")
+    (predictions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("run_id", "dataset").parquet(f"{path}/predictions"))
+    rp.append_best_params(params, f"{path}/best_params")
+    write_evaluation(predictions, f"{path}/evaluation")
+    return predictions
+
+
 # ----- evaluation -----
 
 def _predictions(spark, root) -> DataFrame:
