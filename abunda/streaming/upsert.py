@@ -38,7 +38,7 @@ def _table_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS"))
+    return fs.exists(p) and any(s.isDirectory() for s in fs.listStatus(p))
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str,
