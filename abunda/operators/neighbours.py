@@ -7,7 +7,8 @@ candidate row to each query block, the pairs meet in one cogrouped
 query there.  No cell holds more than ``block_rows`` queries and candidates,
 however the rows are skewed across groups, and only k rows per query and
 cell leave it.  A final window per query merges the cells: ordered by
-(distance, candidate id), so ties resolve the same way in every run.
+(distance to 9 decimals, candidate id), so ties resolve the same way in
+every run.
 
 The approximate search (``approx_neighbours``) clusters the candidates with
 MLlib k-means and only compares a query with the members of its nearest
@@ -25,6 +26,9 @@ from pyspark.sql import functions as F
 
 _SEP = "\u001f"
 CHUNK = 128
+# Distances equal to this many decimals are ties, resolved by candidate id,
+# so that rounding noise of the float arithmetic cannot reorder true ties.
+TIE_DIGITS = 9
 
 
 def _group_key(by):
@@ -59,7 +63,7 @@ def _local_topk(k: int, metric: str, exclude_self: bool, carry: list[str]):
             dist[qid[:, None] == cid[None, :]] = np.inf
         kk = min(k, len(cs))
         for i in range(len(qs)):
-            order = np.lexsort((cid, dist[i]))[:kk]
+            order = np.lexsort((cid, np.round(dist[i], TIE_DIGITS)))[:kk]
             order = order[np.isfinite(dist[i][order])]
             cols["_g"].extend([key[0]] * len(order))
             cols["qid"].extend([qid[i]] * len(order))
@@ -90,7 +94,7 @@ def _topk_cells(queries: DataFrame, candidates: DataFrame, k: int, metric: str,
 
 
 def _best_k(cells: DataFrame, k: int) -> DataFrame:
-    w = Window.partitionBy("_g", "qid").orderBy("distance", "cid")
+    w = Window.partitionBy("_g", "qid").orderBy(F.round("distance", TIE_DIGITS), "cid")
     return (cells.withColumn("rank", F.row_number().over(w))
             .where(F.col("rank") <= k))
 
