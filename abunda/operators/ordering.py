@@ -22,26 +22,40 @@ from pyspark.sql import functions as F
 from abunda.session import cut_lineage
 
 
+def hash_slices(key, slices: int) -> Column:
+    """Slice id of a uniform hash key in [0, 2**52): monotone in the key."""
+    k = F.col(key) if isinstance(key, str) else key
+    return F.floor(k.cast("double") * F.lit(float(slices)) / F.lit(float(2 ** 52))).cast("int")
+
+
 def _as_col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
 def rank_within(df: DataFrame, group_cols: Sequence[str], order_cols: Sequence,
                 rank_col: str = "rank0", sum_cols: Sequence[str] = (),
-                partitions: int | None = None) -> DataFrame:
+                partitions: int | None = None, slice_by: Column | None = None) -> DataFrame:
     """Add ``rank_col``, the 0-based position of each row inside its group.
 
     ``order_cols`` must order the rows of a group uniquely (add a key as the
     last tie-breaker); they may be sort expressions such as ``F.col(x).desc()``.
     For each name in ``sum_cols`` a column ``cum_<name>`` holds the inclusive
     running sum in that order.
+
+    ``slice_by`` may give the slice of each row directly: a deterministic
+    integer expression that never decreases along the order (for a uniform
+    hash key h in [0, 2**52), ``floor(h * n / 2**52)``).  Then no range
+    exchange, sample or checkpoint is needed.
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     groups = list(group_cols)
     order = [_as_col(c) for c in order_cols]
-    ranged = cut_lineage(df.repartitionByRange(n, *[F.col(g) for g in groups], *order)
-                         .withColumn("_slice", F.spark_partition_id()))
+    if slice_by is not None:
+        ranged = df.withColumn("_slice", slice_by)
+    else:
+        ranged = cut_lineage(df.repartitionByRange(n, *[F.col(g) for g in groups], *order)
+                             .withColumn("_slice", F.spark_partition_id()))
 
     slice_aggs = [F.count(F.lit(1)).alias("_n")] + [
         F.sum(c).alias(f"_s_{c}") for c in sum_cols]

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from abunda.functions import hash_draw, hash_key
 from abunda.operators.neighbours import minority_neighbours, minority_rows
-from abunda.operators.ordering import rank_within
+from abunda.operators.ordering import hash_slices, rank_within
 
 
 def smote(df: DataFrame, k: int = 5, seed: int = 42, label: str = "healthy",
@@ -79,7 +79,8 @@ def smote(df: DataFrame, k: int = 5, seed: int = 42, label: str = "healthy",
 
     minority = minority_rows(df, label, by)
     positioned = rank_within(minority.withColumn("_h", hash_key(seed, "smote_order", "sample_id")),
-                             by, [F.col("_h"), F.col("sample_id")], rank_col="_pos")
+                             by, [F.col("_h"), F.col("sample_id")], rank_col="_pos",
+                             slice_by=hash_slices("_h", 64))
     bases = positioned.select(*by, "_pos", F.col("sample_id").alias("_base"),
                               F.col("features").alias("_x"))
     nbrs = minority_neighbours(df, k, label, by, block_rows).select(

@@ -14,10 +14,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from abunda.functions import hash_key
-from abunda.operators.ordering import rank_within
+from abunda.operators.ordering import hash_slices, rank_within
 from abunda.operators.cohort import LABELED_COHORT_SQL
 
 
+# Hash slices per class for exact ranks: enough to spread a class of any
+# size over many tasks, few enough that the offset table stays tiny.
+SLICES = 64
+
+
 def _ceil_fraction(n: int, num: int, den: int) -> int:
     return -((-n * num) // den)
 
@@ -70,7 +75,8 @@ def stratified_split(df: DataFrame, label: str = "healthy", key: str = "sample_i
     """
     test, val = split_quotas(class_counts(df, label), *test_fraction)
     ranked = rank_within(df.withColumn("_h", hash_key(seed, "split", key)), [label],
-                         [F.col("_h"), F.col(key)], rank_col="_r")
+                         [F.col("_h"), F.col(key)], rank_col="_r",
+                         slice_by=hash_slices("_h", SLICES))
     t_q = _quota_column(label, test)
     v_q = _quota_column(label, val)
     split = (F.when(F.col("_r") < t_q, "test")
@@ -103,7 +109,8 @@ def undersample(df: DataFrame, label: str = "healthy", key: str = "sample_id",
     minority = min(counts, key=lambda c: (counts[c], c))
     m = counts[minority]
     ranked = rank_within(train.withColumn("_h", hash_key(seed, "undersample", key)),
-                         [label], [F.col("_h"), F.col(key)], rank_col="_r")
+                         [label], [F.col("_h"), F.col(key)], rank_col="_r",
+                         slice_by=hash_slices("_h", SLICES))
     kept = ranked.where((F.col(label) == minority) | (F.col("_r") < m)).drop("_h", "_r")
     return kept.unionByName(df.where(~is_train))
 
@@ -118,7 +125,8 @@ def stratified_folds(train: DataFrame, k: int = 5, seed: int = 0, label: str = "
     """
     by = list(by)
     ranked = rank_within(train.withColumn("_h", hash_key(seed, "fold", key)), by + [label],
-                         [F.col("_h"), F.col(key)], rank_col="_r")
+                         [F.col("_h"), F.col(key)], rank_col="_r",
+                         slice_by=hash_slices("_h", SLICES))
     counts = train.groupBy(*by, label).agg(F.count(F.lit(1)).alias("_n"))
     earlier = Window.partitionBy(*by).orderBy(label).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*by, label,

@@ -36,6 +36,7 @@ class StudyData:
     current: DataFrame
     cohort: DataFrame
     panel: DataFrame | None = None
+    _split: DataFrame | None = None
 
     @classmethod
     def build(cls, sample_meta: DataFrame, profile_counts: DataFrame,
@@ -50,8 +51,10 @@ class StudyData:
         return cls(current=current, cohort=cohort, panel=panel)
 
     def split(self) -> DataFrame:
-        """stratified_split of the whole labeled cohort."""
-        return sa.stratified_split(self.cohort.select("sample_id", "healthy"))
+        """stratified_split of the whole labeled cohort (computed once)."""
+        if self._split is None:
+            self._split = sa.stratified_split(self.cohort.select("sample_id", "healthy"))
+        return self._split
 
     def cohort_rows(self) -> DataFrame:
         """Current profile rows of the labeled cohort's samples."""
