@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from abunda.functions import hash_key
 from abunda.operators.ordering import hash_slices, rank_within
 from abunda.operators.cohort import LABELED_COHORT_SQL
+from abunda.operators.profiles import CURRENT_PROFILES_SQL
 
 
 # Hash slices per class for exact ranks: enough to spread a class of any
@@ -192,3 +193,12 @@ SELECT sample_id, healthy, split FROM r, m WHERE healthy = minority OR rk < m
 UNION ALL
 SELECT sample_id, healthy, split FROM s WHERE split <> 'train'
 """
+
+LOW_ABUNDANCE_FILTER_SQL = f"""
+WITH t AS (SELECT sample_id FROM ({STRATIFIED_SPLIT_SQL}) WHERE split = 'train'),
+s AS (
+  SELECT taxon, 100 * sum(rel_abundance) / sum(sum(rel_abundance)) OVER () AS share
+  FROM ({CURRENT_PROFILES_SQL}) WHERE sample_id IN (SELECT sample_id FROM t) GROUP BY taxon
+)
+SELECT taxon, share FROM s WHERE share >= 0.1
+"""
