@@ -9,8 +9,6 @@ mean and a deviation.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pandas as pd
 
@@ -25,7 +23,6 @@ from abunda.operators.profiles import CURRENT_PROFILES_SQL
 
 PSEUDOCOUNT = 1e-6
 ONE_HOT_COLUMNS = ["gender", "country", "diet", "smoker", "ever_smoker", "alcohol"]
-MAX_DICTIONARY = 5_000_000
 
 
 def taxon_species(current: DataFrame) -> DataFrame:
@@ -224,10 +221,6 @@ def low_abundance_filter(shares: DataFrame, min_pct: float = 0.1) -> DataFrame:
     return shares.where(F.col("share") >= F.lit(min_pct))
 
 
-def log_eps(eps: float = PSEUDOCOUNT) -> float:
-    return math.log(eps)
-
-
 # ----- the same results in SQL, for checking against another engine -----
 
 

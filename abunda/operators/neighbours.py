@@ -23,6 +23,7 @@ import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.functions import pandas_udf
 
 _SEP = "\u001f"
 CHUNK = 128
@@ -190,8 +191,7 @@ def approx_neighbours(queries: DataFrame, candidates: DataFrame, k: int, by=("da
         km = KMeans(k=n_clusters, seed=seed, featuresCol="_v", predictionCol="_cl",
                     maxIter=20).fit(cg.withColumn("_v", array_to_vector("features")))
         centres = np.array([np.asarray(v) for v in km.clusterCenters()])
-        centres_lit = F.array(*[F.array(*[F.lit(float(x)) for x in row]) for row in centres])
-        near = _nearest_centres(centres_lit, len(centres), min(probes, len(centres)))
+        near = _nearest_centres(queries.sparkSession, centres, min(probes, len(centres)))
         c_parts.append(cg.withColumn("_cl", near(F.col("features"))[0]))
         q_parts.append(q.where(F.col("_g") == g)
                        .withColumn("_cl", F.explode(near(F.col("features")))))
@@ -216,15 +216,22 @@ def approx_neighbours(queries: DataFrame, candidates: DataFrame, k: int, by=("da
             .select(*by, "qid", "cid", F.col("rank").cast("int"), "distance"))
 
 
-def _nearest_centres(centres_lit, n: int, probes: int):
-    """Column function: indices of the ``probes`` centres nearest to a vector."""
-    def near(vec):
-        d = F.transform(
-            F.sequence(F.lit(0), F.lit(n - 1)),
-            lambda i: F.struct(
-                F.aggregate(F.zip_with(vec, F.element_at(centres_lit, i + 1),
-                                       lambda a, b: (a - b) * (a - b)),
-                            F.lit(0.0), lambda acc, x: acc + x).alias("d"),
-                i.alias("i")))
-        return F.transform(F.slice(F.array_sort(d), 1, probes), lambda s: s["i"])
+def _nearest_centres(spark, centres: np.ndarray, probes: int):
+    """Column function: indices of the ``probes`` centres nearest to a vector.
+
+    The centres (clusters x dimensions, the fitted state of k-means) are
+    broadcast once; each Arrow batch is one NumPy distance matrix.
+    """
+    shared = spark.sparkContext.broadcast(centres)
+
+    @pandas_udf("array<int>")
+    def near(vectors: pd.Series) -> pd.Series:
+        if len(vectors) == 0:
+            return pd.Series([], dtype=object)
+        x = np.stack(vectors.to_numpy()).astype(float)
+        c = shared.value
+        d = (x * x).sum(axis=1)[:, None] - 2 * x @ c.T + (c * c).sum(axis=1)[None, :]
+        order = np.argsort(d, axis=1, kind="stable")[:, :probes]
+        return pd.Series([row.astype(int).tolist() for row in order])
+
     return near

@@ -202,3 +202,9 @@ s AS (
 )
 SELECT taxon, share FROM s WHERE share >= 0.1
 """
+
+SPLIT_DISTRIBUTION_SQL = f"""
+SELECT 'cohort' AS dataset, split, avg(CASE WHEN healthy = 1 THEN 1.0 ELSE 0.0 END) AS share_1,
+       avg(CASE WHEN healthy = 0 THEN 1.0 ELSE 0.0 END) AS share_0, count(*) AS rows
+FROM ({STRATIFIED_SPLIT_SQL}) GROUP BY split
+"""
