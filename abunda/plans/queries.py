@@ -321,7 +321,8 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
     """Five stratified folds over the training rows of every panel dataset."""
     rows, _ = _panel_family(spark, root)
     return sa.stratified_folds(rows.where(F.col("split") == "train")
-                               .select("dataset", "sample_id", "healthy"))
+                               .select("dataset", "sample_id", "healthy")).select(
+        "dataset", "sample_id", "healthy", "fold")
 
 
 def _panel_clr_plain(spark, root) -> DataFrame:
