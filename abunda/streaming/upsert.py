@@ -78,7 +78,7 @@ def merge_samples(rows: DataFrame) -> DataFrame:
 
 
 def _run(stream: DataFrame, table: str, checkpoint: str, merge, prepare,
-         max_files: int | None, available_now: bool):
+         available_now: bool, interval: str | None = None):
     spark = stream.sparkSession
     staging = table.rstrip("/") + "_staging"
 
@@ -86,7 +86,10 @@ def _run(stream: DataFrame, table: str, checkpoint: str, merge, prepare,
         merge_batch(spark, prepare(batch), table, staging, merge, batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
-    writer = writer.trigger(availableNow=True) if available_now else writer
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    elif interval:
+        writer = writer.trigger(processingTime=interval)
     return writer.start()
 
 
@@ -100,15 +103,19 @@ def profile_stream(spark: SparkSession, deliveries: str, schema: T.StructType,
 
 
 def ingest_profiles(spark: SparkSession, deliveries: str, schema: T.StructType, table: str,
-                    checkpoint: str, max_files: int | None = 1, available_now: bool = True):
+                    checkpoint: str, max_files: int | None = 1, available_now: bool = True,
+                    interval: str | None = None):
     """Start the profile ingest; returns the StreamingQuery.
 
-    The table holds the distinct raw rows of each sample's latest release
-    seen so far; ``read_current_profiles`` turns it into current profiles.
+    With ``available_now`` the query reads what has arrived and stops;
+    otherwise it keeps running, one micro-batch per ``interval`` (or back to
+    back when unset).  The table holds the distinct raw rows of each
+    sample's latest release seen so far; ``read_current_profiles`` turns it
+    into current profiles.
     """
     stream = profile_stream(spark, deliveries, schema, max_files)
     return _run(stream, table, checkpoint, merge_profiles,
-                lambda b: b.select(*PROFILE_COLUMNS), max_files, available_now)
+                lambda b: b.select(*PROFILE_COLUMNS), available_now, interval)
 
 
 def read_current_profiles(spark: SparkSession, table: str) -> DataFrame:
@@ -117,9 +124,11 @@ def read_current_profiles(spark: SparkSession, table: str) -> DataFrame:
 
 
 def ingest_samples(spark: SparkSession, deliveries: str, schema: T.StructType, table: str,
-                   checkpoint: str, max_files: int | None = 1, available_now: bool = True):
-    """Start the metadata upsert; returns the StreamingQuery.  NaN in BMI and
-    alt is stored as null; text passes unchanged."""
+                   checkpoint: str, max_files: int | None = 1, available_now: bool = True,
+                   interval: str | None = None):
+    """Start the metadata upsert; returns the StreamingQuery.  Triggers are
+    as in ``ingest_profiles``.  NaN in BMI and alt is stored as null; text
+    passes unchanged."""
     reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
@@ -131,7 +140,7 @@ def ingest_samples(spark: SparkSession, deliveries: str, schema: T.StructType, t
                 b = b.withColumn(c, nan_to_null(c))
         return b
 
-    return _run(stream, table, checkpoint, merge_samples, prepare, max_files, available_now)
+    return _run(stream, table, checkpoint, merge_samples, prepare, available_now, interval)
 
 
 def read_samples(spark: SparkSession, table: str) -> DataFrame:
