@@ -7,9 +7,12 @@ in.  Exact repeats count once.  Within the current release a value is valid
 when it is a positive number; a (sample, taxon) delivered twice with
 different values is a conflict and both rows are dropped.
 
-Plan: one hash exchange on sample_id.  The latest release is a window max
-over the sample, and the per-(sample, taxon) reduction reuses the same
-partitioning, so the largest table is shuffled exactly once.
+Plan: copies collapse map-side before anything is shuffled.  Delivered rows
+are reduced per (sample_id, taxon, released_at) with a partial aggregate, so
+the exchange carries at most one row per such triple from each task, and a
+sample delivered many times is spread over tasks by taxon.  The latest
+release of each sample is a small aggregate of those rows, semi-joined back
+on (sample_id, released_at); no task ever holds a whole sample's raw rows.
 """
 
 from __future__ import annotations
@@ -21,25 +24,28 @@ PROFILE_COLUMNS = ["sample_id", "taxon", "study_name", "rel_abundance", "release
 REJECT_REASONS = ("null_value", "nan_value", "negative_value", "conflicting_repeat")
 
 
+def _keep_latest(rows: DataFrame) -> DataFrame:
+    """Rows of ``rows`` whose released_at is their sample's latest."""
+    latest = rows.groupBy("sample_id").agg(F.max("released_at").alias("released_at"))
+    return rows.join(latest, ["sample_id", "released_at"], "left_semi")
+
+
 def latest_release_rows(profile_counts: DataFrame) -> DataFrame:
     """Distinct rows of each sample's latest release (invalid values kept)."""
-    by_sample = Window.partitionBy("sample_id")
-    return (profile_counts.select(*PROFILE_COLUMNS)
-            .withColumn("_latest", F.max("released_at").over(by_sample))
-            .where(F.col("released_at") == F.col("_latest"))
-            .drop("_latest")
-            .dropDuplicates(PROFILE_COLUMNS))
+    distinct = profile_counts.select(*PROFILE_COLUMNS).dropDuplicates(PROFILE_COLUMNS)
+    return _keep_latest(distinct).select(*PROFILE_COLUMNS)
 
 
 def _pair_state(rows: DataFrame) -> DataFrame:
-    """Reduce latest-release rows to one row per (sample_id, taxon)."""
+    """Reduce rows to one per (sample_id, taxon, released_at): value range,
+    null and value flags.  Exact copies agree on all of them, so they count
+    once without a separate distinct."""
     v = F.col("rel_abundance")
-    return (rows.groupBy("sample_id", "taxon")
+    return (rows.groupBy("sample_id", "taxon", "released_at")
             .agg(F.min(v).alias("_lo"), F.max(v).alias("rel_abundance"),
                  F.max(v.isNull()).alias("_any_null"),
                  (F.count(v) > 0).alias("_any_value"),
-                 F.max("study_name").alias("study_name"),
-                 F.max("released_at").alias("released_at")))
+                 F.max("study_name").alias("study_name")))
 
 
 def _conflict(lo, hi, any_null, any_value):
@@ -55,7 +61,7 @@ def current_profiles(profile_counts: DataFrame) -> DataFrame:
 
     Values are kept as delivered (never rescaled); zero means absent.
     """
-    pairs = _pair_state(latest_release_rows(profile_counts))
+    pairs = _keep_latest(_pair_state(profile_counts.select(*PROFILE_COLUMNS)))
     ok = (~_conflict(F.col("_lo"), F.col("rel_abundance"), F.col("_any_null"),
                      F.col("_any_value"))
           & _valid_value(F.col("rel_abundance")))
