@@ -6,16 +6,20 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
+def build_session(master: str = "local[*]", shuffle_partitions: int | None = None,
                   app_name: str = "abunda") -> SparkSession:
-    """A session with the settings the jobs assume: UTC, AQE on, no UI."""
+    """A session with the settings the jobs assume: UTC, AQE on, no UI.
+
+    Spark's own number of shuffle partitions holds unless one is passed.
+    """
+    builder = SparkSession.builder.master(master).appName(app_name)
+    if shuffle_partitions is not None:
+        builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     return (
-        SparkSession.builder.master(master)
-        .appName(app_name)
-        .config("spark.sql.shuffle.partitions", str(shuffle_partitions))
+        builder
         .config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
         .config("spark.sql.adaptive.skewJoin.enabled", "true")
@@ -60,6 +64,20 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return os.path.join(root, f"{purpose}-{uuid.uuid4().hex[:12]}")
 
 
+def store(df: DataFrame, purpose: str, *partition_by: str) -> DataFrame:
+    """Write ``df`` as Parquet below the shared root and read it back.
+
+    Later steps read only the columns they need, and a lost executor costs a
+    re-read.  The folder goes when the Spark application ends.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, purpose)
+    df.write.partitionBy(*partition_by).parquet(path)
+    folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).deleteOnExit(folder)
+    return spark.read.schema(df.schema).parquet(path)
+
+
 def cut_lineage(df):
     """Materialise ``df`` in the shared checkpoint folder and drop its lineage.
 
