@@ -12,30 +12,13 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abunda.llm.words import WordHashes, windows
+from abunda.llm.words import Words, windows
 from abunda.session import store
 
 SHINGLE_WORDS = 5
 RADIUS = 3
 BLOCKS = RADIUS + 1
 CHUNK_WORDS = 1 << 15
-PUNCTUATION = "".join(chr(c) for c in range(33, 127) if not chr(c).isalnum()) + "«»“”‘’„…–—¿¡"
-
-
-class PlainWordHashes(WordHashes):
-    """Hashes of words without case and outer punctuation; 0 if nothing is left."""
-
-    def __missing__(self, word: str) -> int:
-        plain = word.strip(PUNCTUATION).lower()
-        if plain == word:
-            return super().__missing__(word)
-        value = self[plain] if plain else 0
-        self[word] = value
-        return value
-
-    def of_text(self, text: str) -> np.ndarray:
-        found = self.of(text.split())
-        return found[found != 0]
 
 
 def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
@@ -67,10 +50,10 @@ class ItemIndex:
     """
 
     def __init__(self, items: list[tuple[int, str]], min_words: int):
-        hashes = PlainWordHashes()
+        reader = Words(plain=True)
         self.ids, self.words, holders = [], [], Counter()
         for item, text in items:
-            words = hashes.of_text(text or "")
+            words = reader.of(text or "")
             if len(words) >= min_words:
                 self.ids.append(item)
                 self.words.append(words)
@@ -139,12 +122,12 @@ def _search(index: ItemIndex, threshold: float):
             yield docs[doc], index.ids[item], found, -start
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = PlainWordHashes()
+        reader = Words(plain=True)
         for batch in batches:
             rows, docs, texts, size = [], [], [], 0
             for doc, text in zip(batch["doc_id"], batch["text"]):
                 docs.append(doc)
-                texts.append(hashes.of_text(text))
+                texts.append(reader.of(text))
                 size += len(texts[-1])
                 if size >= CHUNK_WORDS:
                     rows.extend(matches(docs, texts))
@@ -162,7 +145,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float
     ``benchmark`` has ``item_id`` and ``text``.  The result has a row per
     document and item whose five-word shingles it holds to at least
     ``threshold`` by weight: ``doc_id``, ``item_id``, ``similarity`` and
-    ``start_word``.  Case and outer punctuation of words don't count.
+    ``start_word``.  ASCII punctuation parts words, and
+    A-Z count as a-z.
 
     Every task gets an index of the items.  To bound it, items are dealt into
     blocks of about ``block_chars`` characters, and the documents are searched

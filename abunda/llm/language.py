@@ -11,17 +11,32 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from abunda.llm.words import Words
+
 LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 STEPS = 24
+CHUNK_CHARS = 1 << 20
+
 
+class Pieces:
+    """The words of some texts, in pieces of up to ``STEPS`` bytes."""
 
-def _pieces(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-    """Bytes of ``words`` in pieces of ``STEPS`` (0: padding), and the word of each piece."""
-    coded = [w.encode("utf-8", "surrogatepass") for w in words]
-    cut = [(i, c[at:at + STEPS]) for i, c in enumerate(coded) for at in range(0, len(c), STEPS)]
-    packed = np.frombuffer(b"".join(piece.ljust(STEPS, b"\0") for _, piece in cut), np.uint8)
-    return packed.reshape(-1, STEPS), np.array([i for i, _ in cut], np.int64)
+    def __init__(self, reader: Words, texts: list[str]):
+        coded = [t.encode("utf-8", "surrogatepass") for t in texts]
+        self.data = np.frombuffer(b" ".join(coded) + bytes(STEPS), np.uint8)
+        starts, ends = reader.places(self.data[:-STEPS])
+        counts = -(-(ends - starts) // STEPS)
+        number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+        self.starts = np.repeat(starts, counts) + STEPS * number
+        self.ends = np.minimum(self.starts + STEPS, np.repeat(ends, counts))
+        self.hashes = reader.hashes(self.data, self.starts, self.ends)
+        self.text = np.searchsorted(np.cumsum([len(c) + 1 for c in coded]), self.starts, side="right")
+
+    def bytes_of(self, rows: np.ndarray) -> np.ndarray:
+        """Bytes of the pieces ``rows``, with 0 after their end."""
+        at = self.starts[rows, None] + np.arange((self.ends[rows] - self.starts[rows]).max(initial=1))
+        return np.where(at < self.ends[rows, None], self.data[at], 0)
 
 
 def _sigmoid(x: np.ndarray) -> np.ndarray:
@@ -31,7 +46,7 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
 class ByteNetwork:
     """Two gated recurrent layers, one per reading direction, and a label for every byte."""
 
-    def __init__(self, labels: list[str], hidden: int = 16, seed: int = 1):
+    def __init__(self, labels: list[str], hidden: int = 12, seed: int = 1):
         rng = np.random.default_rng(seed)
         self.labels, self.hidden = labels, hidden
         self.weights = {}
@@ -109,58 +124,59 @@ class ByteNetwork:
                 self.weights[k] -= (rate * (1 - i / (batches + 1)) * step).astype(np.float32)
         return self
 
-    def word_scores(self, words: list[str]) -> np.ndarray:
-        """For each word, label probabilities summed over its bytes."""
-        total = np.zeros((len(words), len(self.labels)), np.float64)
-        data, owner = _pieces(words)
-        lengths = (data > 0).sum(1)
-        order = np.argsort(lengths, kind="stable")
-        for at in range(0, len(data), 1024):
-            rows = order[at:at + 1024]
-            part = data[rows, :max(1, lengths[rows[-1]])]
-            np.add.at(total, owner[rows], np.einsum("btl,bt->bl", self._label(part)[0], (part > 0).astype(np.float32)))
-        return total
+    def scores(self, data: np.ndarray) -> np.ndarray:
+        """Label probabilities summed over the bytes of each row."""
+        return np.einsum("btl,bt->bl", self._label(data)[0], (data > 0).astype(np.float32))
 
 
-class WordScores:
-    """Scores of the words met so far in a task; emptied when it grows too large."""
+class PieceScores:
+    """Scores of the pieces met so far in a task; a new one replaces that in its slot."""
 
-    LIMIT = 300_000
+    SLOTS = 1 << 21
 
     def __init__(self, network: ByteNetwork):
-        self.network = network
-        self.rows: dict[str, int] = {}
-        self.scores = np.empty((0, len(network.labels)), np.float64)
-
-    def learn(self, words: set[str]) -> None:
-        new = [w for w in words if w not in self.rows]
-        if self.rows and len(self.rows) + len(new) > self.LIMIT:
-            self.rows, self.scores, new = {}, self.scores[:0], list(words)
-        if new:
-            self.rows.update(zip(new, range(len(self.rows), len(self.rows) + len(new))))
-            self.scores = np.concatenate([self.scores, self.network.word_scores(new)])
-
-    def total(self, words: list[str]) -> np.ndarray:
-        return self.scores[np.fromiter(map(self.rows.__getitem__, words), np.int64, len(words))].sum(0)
-
-
-def predict(known: WordScores, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
+        self.network, self.reader = network, Words()
+        self.keys = np.zeros(self.SLOTS, np.uint64)
+        self.scores = np.zeros((self.SLOTS, len(network.labels)), np.float32)
+
+    def of(self, pieces: Pieces) -> np.ndarray:
+        slots = (pieces.hashes % np.uint64(self.SLOTS)).astype(np.int64)
+        result = self.scores[slots]
+        missing = np.flatnonzero(self.keys[slots] != pieces.hashes)
+        hashes, first, which = np.unique(pieces.hashes[missing], return_index=True, return_inverse=True)
+        rows = missing[first]
+        order = np.argsort(pieces.ends[rows] - pieces.starts[rows], kind="stable")
+        new = np.empty((len(rows), result.shape[1]), np.float32)
+        for at in range(0, len(rows), 1024):
+            part = order[at:at + 1024]
+            new[part] = self.network.scores(pieces.bytes_of(rows[part]))
+        result[missing] = new[which]
+        self.keys[slots[rows]] = hashes
+        self.scores[slots[rows]] = new
+        return result
+
+
+def predict(known: PieceScores, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The label of each text, and its mean probability over all bytes."""
     label, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    for start in range(0, len(texts), 512):
-        words = {i: texts[i].split() for i in range(start, min(start + 512, len(texts)))
-                 if texts[i] and LETTER.search(texts[i])}
-        known.learn(set().union(*words.values()))
-        for i, own in words.items():
-            total = known.total(own)
-            best = int(total.argmax())
-            label[i], score[i] = known.network.labels[best], min(1.0, total[best] / total.sum())
+    readable = [i for i, text in enumerate(texts) if text and LETTER.search(text)]
+    while readable:
+        size, part = 0, []
+        while readable and size < CHUNK_CHARS:
+            part.append(readable.pop())
+            size += len(texts[part[-1]])
+        pieces = Pieces(known.reader, [texts[i] for i in part])
+        own = known.of(pieces)
+        totals = np.stack([np.bincount(pieces.text, column, len(part)) for column in own.T], 1)
+        shares = totals / totals.sum(1, keepdims=True)
+        for i, best, share in zip(part, shares.argmax(1), shares.max(1)):
+            label[i], score[i] = known.network.labels[best], min(1.0, share)
     return label, score
 
 
 def _label_texts(network: ByteNetwork):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        known = WordScores(network)
+        known = PieceScores(network)
         for batch in batches:
             label, score = predict(known, batch["text"].tolist())
             yield batch.drop(columns="text").assign(lang_pred=label, score=score)
@@ -169,7 +185,7 @@ def _label_texts(network: ByteNetwork):
 
 def _keep_identified(network: ByteNetwork, text_col: str, min_score: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = WordScores(network)
+        known = PieceScores(network)
         for batch in batches:
             label, score = predict(known, batch.column(text_col).to_pylist())
             yield batch.filter(pa.array((np.array(label) != UNDETERMINED) & (score >= min_score)))
@@ -191,12 +207,11 @@ def train_language_network(labelled: DataFrame, text_col: str = "text", lang_col
     labels = sorted({row.lang for row in sample})
     if not labels:
         return None
-    parts = [(labels.index(row.lang), [w for w in row.text.split() if LETTER.search(w)]) for row in sample]
-    by_label = {i: [w for label, words in parts if label == i for w in words] for i in range(len(labels))}
-    most = max(map(len, by_label.values()))
-    even = [(i, words[k % len(words)]) for i, words in by_label.items() if words for k in range(most)]
-    data, owner = _pieces([w for _, w in even])
-    return ByteNetwork(labels).fit(data, np.array([i for i, _ in even])[owner])
+    pieces = Pieces(Words(), [row.text for row in sample])
+    owner = np.array([labels.index(row.lang) for row in sample])[pieces.text]
+    most = np.bincount(owner).max()
+    rows = np.concatenate([np.resize(np.flatnonzero(owner == i), most) for i in range(len(labels))])
+    return ByteNetwork(labels).fit(pieces.bytes_of(rows), owner[rows])
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id",

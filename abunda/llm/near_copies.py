@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from abunda.llm.components import connected_components
-from abunda.llm.words import MULTIPLIER, WordHashes, mix, windows
+from abunda.llm.words import MULTIPLIER, Words, mix, windows
 from abunda.session import store
 
 SHINGLE_WORDS = 5
@@ -35,16 +35,15 @@ def order_minhashes(items: np.ndarray, sketches: int, chosen: int) -> np.ndarray
     occurrence = np.empty(len(items), np.uint64)
     occurrence[order] = np.arange(len(items)) - np.repeat(first, np.diff(np.r_[first, len(items)]))
     labelled = mix(items + occurrence * MULTIPLIER)
-    result = np.empty(sketches, np.uint64)
-    for i in range(sketches):
-        drawn = (labelled ^ mix(np.uint64([i + 1]))) * MULTIPLIER
-        drawn ^= drawn >> np.uint64(29)
-        low = np.sort(np.argpartition(drawn, chosen - 1)[:chosen]) if len(items) > chosen else np.arange(len(items))
-        sketch = np.uint64(i + 1)
-        for value in labelled[low]:
-            sketch = mix(np.array([sketch]) * MULTIPLIER + value)[0]
-        result[i] = sketch
-    return result
+    sketch = mix(np.arange(1, sketches + 1, dtype=np.uint64))
+    drawn = (labelled ^ sketch[:, None]) * MULTIPLIER
+    if len(items) > chosen:
+        low = np.sort(np.argpartition(drawn, chosen - 1, axis=1)[:, :chosen], axis=1)
+    else:
+        low = np.broadcast_to(np.arange(len(items)), (sketches, len(items)))
+    for column in labelled[low].T:
+        sketch = mix(sketch * MULTIPLIER + column)
+    return sketch
 
 
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
@@ -89,14 +88,14 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
 
 def _sketch(sketches: int, chosen: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        reader = Words()
         for batch in batches:
             ids, rows = [], []
             for doc, text in zip(batch["doc"], batch["text"]):
-                words = text.split()
-                if words:
+                words = reader.of(text)
+                if len(words):
                     ids.append(doc)
-                    rows.append(order_minhashes(shingles(hashes.of(words)), sketches, chosen))
+                    rows.append(order_minhashes(shingles(words), sketches, chosen))
             if ids:
                 yield pd.DataFrame({"doc": np.repeat(np.array(ids, np.int64), sketches),
                                     "sketch": np.concatenate(rows).view(np.int64)})
@@ -105,9 +104,9 @@ def _sketch(sketches: int, chosen: int):
 
 def _verify(threshold: float):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        reader = Words()
         for batch in batches:
-            found = [aligned_similarity(shingles(hashes.of(x.split())), shingles(hashes.of(y.split())), threshold)
+            found = [aligned_similarity(shingles(reader.of(x)), shingles(reader.of(y)), threshold)
                      for x, y in zip(batch["text_a"], batch["text_b"])]
             yield batch[["a", "b"]].assign(similarity=found)
     return run
@@ -121,7 +120,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
                  .filter("similarity > 0"), "links")
 
 
-def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 16, chosen: int = 3, hubs: int = 3,
+def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32, chosen: int = 5, hubs: int = 3,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are near copies of each other.
 

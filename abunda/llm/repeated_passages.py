@@ -10,18 +10,17 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from abunda.llm.words import WordHashes, windows
+from abunda.llm.words import Words, windows
 from abunda.session import store
 
-#: Blanks that part words.
-BLANKS = " \t\n\v\f\r"
-TO_SPACE = str.maketrans(dict.fromkeys(BLANKS, " "))
 SEED_WORDS = 12
 
 
 def split_words(text: str) -> list[str]:
-    """Maximal runs of characters other than ``BLANKS``, unchanged."""
-    return [w for w in text.translate(TO_SPACE).split(" ") if w] if text else []
+    """Maximal runs of characters other than ASCII blanks, unchanged."""
+    for blank in "\t\n\v\f\r":
+        text = text.replace(blank, " ")
+    return list(filter(None, text.split(" ")))
 
 
 def winnow(seeds: np.ndarray, per_window: int) -> np.ndarray:
@@ -40,11 +39,11 @@ def winnow(seeds: np.ndarray, per_window: int) -> np.ndarray:
 
 def _anchors(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        reader = Words()
         for batch in batches:
             ids, found = [], []
             for doc, text in zip(batch["doc_id"], batch["text"]):
-                seeds = windows(hashes.of(split_words(text)), SEED_WORDS)
+                seeds = windows(reader.of(text), SEED_WORDS)
                 anchors = np.unique(seeds[np.unique(winnow(seeds, length - SEED_WORDS + 1))])
                 ids.append(np.full(len(anchors), doc, np.int64))
                 found.append(anchors)
@@ -56,10 +55,10 @@ def _anchors(length: int):
 def _extend(length: int):
     """Windows of ``length`` words round the anchors that other documents share."""
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
+        reader = Words()
         for batch in batches:
             for doc, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
-                words = hashes.of(split_words(text))
+                words = reader.of(text)
                 seeds = windows(words, SEED_WORDS)
                 anchors = seeds[winnow(seeds, length - SEED_WORDS + 1)]
                 at = np.flatnonzero(np.isin(anchors.view(np.int64), np.asarray(shared, np.int64)))
