@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from abunda.llm.words import Words, windows
 from abunda.session import store
 
-SEED_WORDS = 12
+SEED_WORDS = 24
 
 
 def split_words(text: str) -> list[str]:
@@ -57,14 +57,14 @@ def _extend(length: int):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Words()
         for batch in batches:
+            found = [(np.empty(0, np.int64), np.empty(0, np.int32), np.empty(0, np.int64))]
             for doc, text, shared in zip(batch["doc_id"], batch["text"], batch["anchors"]):
                 words = reader.of(text)
                 seeds = windows(words, SEED_WORDS)
-                anchors = seeds[winnow(seeds, length - SEED_WORDS + 1)]
-                at = np.flatnonzero(np.isin(anchors.view(np.int64), np.asarray(shared, np.int64)))
-                if len(at):
-                    yield pd.DataFrame({"doc_id": doc, "place": at.astype(np.int32),
-                                        "window": windows(words, length)[at].view(np.int64)})
+                anchors = seeds[winnow(seeds, length - SEED_WORDS + 1)].view(np.int64)
+                at = np.flatnonzero(np.isin(anchors, np.asarray(shared, np.int64)))
+                found.append((np.full(len(at), doc, np.int64), at.astype(np.int32), windows(words, length)[at].view(np.int64)))
+            yield pd.DataFrame(dict(zip(("doc_id", "place", "window"), map(np.concatenate, zip(*found)))))
     return run
 
 
