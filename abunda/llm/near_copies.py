@@ -120,7 +120,7 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
                  .filter("similarity > 0"), "links")
 
 
-def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32, chosen: int = 5, hubs: int = 3,
+def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32, chosen: int = 5, hubs: int = 8,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are near copies of each other.
 
@@ -130,10 +130,13 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32
     ``group_id`` (smallest id of the group) and ``n_links`` (verified links of
     its text to different texts; not every pair inside a group is compared).
 
-    Equal texts meet first and are compared once.  Texts that share a sketch
-    are compared with ``hubs`` of them, not in all pairs; then those that are
-    still in different groups are compared with each other, so that a text that
-    is unlike the hubs keeps its links.  A null or blank text is like equal
+    Equal texts meet first and are compared once.  Of the texts that share a
+    sketch, all pairs are compared if there are at most ``hubs`` of them.  In a
+    larger bucket, each is compared with ``hubs`` central ones, those that share
+    sketches with the most other texts: variants of a text lie nearer to it than
+    to each other, so groups stay connected and the work stays linear.
+
+    A null or blank text is like equal
     texts only; rows without an id are left out; of repeated ids with different
     texts, the smallest text counts.
     """
@@ -147,31 +150,20 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32
     distinct = source.withColumnRenamed("doc_id", "doc").join(alone, "doc", "left_semi")
     sketched = store(distinct.mapInPandas(_sketch(sketches, chosen), "doc long, sketch long"), "sketches")
 
-    draw = [F.min(F.struct(F.xxhash64(F.lit(i), "doc"), "doc"))["doc"] for i in range(hubs)]
-    buckets = store(sketched.groupBy("sketch").agg(F.count("*").alias("size"), F.array(*draw).alias("hubs"))
-                    .filter("size > 1"), "buckets")
-    near = store(sketched.join(buckets, "sketch"), "bucket-members")
-    texts = store(distinct.join(near.select("doc").distinct(), "doc", "left_semi").groupBy("doc")
+    sizes = store(sketched.groupBy("sketch").agg(F.count("*").alias("size")).filter("size > 1"), "bucket-sizes")
+    near = store(sketched.join(sizes, "sketch"), "bucket-members")
+    central = store(near.groupBy("doc").agg(F.sum("size").alias("weight")), "centrality")
+    near = store(near.join(central, "doc"), "bucket-members")
+    slot = F.pmod(F.xxhash64("doc"), F.lit(hubs))
+    chosen = [F.max(F.when(slot == i, F.struct("weight", "doc")))["doc"] for i in range(hubs)]
+    whole = F.collect_list(F.when(F.col("size") <= hubs, F.col("doc")))
+    buckets = store(near.groupBy("sketch").agg(F.array_compact(F.concat(F.array(*chosen), whole)).alias("hubs")), "hubs")
+    pairs = (near.join(buckets, "sketch").select("doc", F.explode(F.array_distinct("hubs")).alias("hub"))
+             .filter("doc <> hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")))
+    texts = store(distinct.join(central.select("doc"), "doc", "left_semi").groupBy("doc")
                   .agg(F.min("text").alias("text")), "candidate-texts")
-    ordered = lambda x, y: (F.least(x, y).alias("a"), F.greatest(x, y).alias("b"))
-    starred = near.withColumn("hub", F.explode("hubs")).filter("doc <> hub").select(*ordered("doc", "hub")).distinct()
-    starred = store(starred, "hub-pairs")
-    links = verified_links(starred, texts, threshold)
+    links = verified_links(store(pairs.distinct(), "hub-pairs"), texts, threshold)
     groups = connected_components(links)
-
-    labelled = near.join(groups, near["doc"] == groups["node"], "left").select(
-        "sketch", "doc", F.coalesce("label", "doc").alias("label"))
-    mixed = (labelled.groupBy("sketch").agg(F.min("label").alias("low"), F.max("label").alias("high"))
-             .filter("low < high").select("sketch"))
-    labelled = store(labelled.join(mixed, "sketch", "left_semi"), "open-buckets")
-    other = labelled.select("sketch", F.col("doc").alias("other"), F.col("label").alias("other_label"))
-    rest = (labelled.join(other, "sketch").filter("doc < other and label <> other_label")
-            .select(F.col("doc").alias("a"), F.col("other").alias("b")).distinct()
-            .join(starred, ["a", "b"], "left_anti"))
-    more = verified_links(rest, texts, threshold)
-    if not more.isEmpty():
-        links = links.unionAll(more)
-        groups = connected_components(links)
     degrees = (links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("node"))
                .agg(F.count("*").alias("n_links")))
     classes = groups.join(degrees, "node").withColumnRenamed("node", "doc")
