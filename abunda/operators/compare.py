@@ -79,6 +79,31 @@ def leaderboard_table(boards: DataFrame, metric: str, balance: str,
     return one.groupBy("run", "dataset").pivot("model", names).agg(F.first("value"))
 
 
+def wide_leaderboards(boards: DataFrame) -> DataFrame:
+    """All leaderboards with a row per (run, metric, balance, dataset) and a
+    column per final model; the comparator's column is HealthIdx."""
+    models = [*FINAL_MODELS.values(), "HealthIdx"]
+    return (boards.where(F.col("model").isin(*models)).groupBy("run", "metric", "balance", "dataset")
+            .pivot("model", models).agg(F.first("value")))
+
+
+def rank_imported(reports: DataFrame, auc_scores: DataFrame, by: str = "macro_recall") -> DataFrame:
+    """Final models of each run's test reports with their ROC AUC (null if no
+    file gives one), ranked by ``by`` per run and per dataset: descending,
+    nulls last, ties by model and dataset."""
+    baseline = F.lit(False)
+    for part in ("Basic", "Deterministic", "Chance_Class_Classifier", "Majority_Class_Classifier"):
+        baseline |= F.col("model").contains(part)
+    final = reports.where((F.col("split") == "test") & ~baseline
+                          & (F.col("model") != "Logistic_Regression_Best"))
+    rows = final.join(auc_scores, ["run", "dataset", "model"], "left").select(
+        "run", "dataset", "model", "roc_auc", "macro_recall", "macro_f1", "weighted_f1")
+    order = [F.col(by).desc_nulls_last(), F.col("model"), F.col("dataset")]
+    ranked = rank_within(rank_within(rows, ["run"], order, rank_col="_o"), ["run", "dataset"], order, rank_col="_d")
+    return ranked.select(*rows.columns, (F.col("_o") + 1).cast("int").alias("rank_overall"),
+                         (F.col("_d") + 1).cast("int").alias("rank_in_dataset"))
+
+
 def write_leaderboards(boards: DataFrame, path: str) -> list[str]:
     """Write the nine tables (metric x balance) as CSV folders under ``path``."""
     extra = [r.model for r in boards.select("model").distinct().collect()

@@ -189,8 +189,8 @@ def pr_auc(preds: DataFrame, keys=GROUP) -> DataFrame:
 def roc_curve_from_steps(steps: DataFrame, keys=GROUP) -> DataFrame:
     """ROC points from (0, 0) by descending score, collinear inner points dropped.
 
-    The sequence is (0, 0) followed by one point per distinct score.  A point
-    is inner unless it is the first or last; an inner point is dropped when
+    Of the points of distinct scores, the first and the last are always kept;
+    (0, 0) goes in front of what is left.  An inner point is dropped when
     the fp and tp steps into it equal the steps out of it (zero second
     difference).  Equal steps are found with a join on the neighbouring
     position, then the kept points are renumbered by a second exact rank.
@@ -199,7 +199,8 @@ def roc_curve_from_steps(steps: DataFrame, keys=GROUP) -> DataFrame:
     lower = steps.select(*keys, (F.col("asc") + 1).alias("asc"),
                          F.col("pos").alias("_pos_lo"), F.col("neg").alias("_neg_lo"))
     joined = steps.join(lower, keys + ["asc"], "left")
-    keep = ((F.col("asc") == 0)
+    is_first = (F.col("tp") == F.col("pos")) & (F.col("fp") == F.col("neg"))
+    keep = ((F.col("asc") == 0) | is_first
             | (F.col("pos") != F.col("_pos_lo")) | (F.col("neg") != F.col("_neg_lo")))
     kept = joined.where(keep)
     numbered = rank_within(kept, keys, [F.col("score").desc()], rank_col="_k")
@@ -410,6 +411,7 @@ q AS (
 ),
 k AS (
   SELECT * FROM q WHERE pos_next IS NULL OR pos <> pos_next OR neg <> neg_next
+     OR (tp = pos AND fp = neg)
 )
 SELECT run_id, dataset, model, split,
        CAST(row_number() OVER (PARTITION BY run_id, dataset, model, split ORDER BY score DESC)

@@ -42,10 +42,10 @@ def smote(df: DataFrame, k: int = 5, seed: int = 42, label: str = "healthy",
         minority = min(per, key=lambda c: (per[c], c))
         m = per[minority]
         big = max(per.values()) if len(per) > 1 else m
-        if big - m <= 0:
-            continue
         if m < k + 1:
             raise ValueError(f"group {g}: {m} minority rows, at least {k + 1} needed")
+        if big - m <= 0:
+            continue
         deficits.append((g, minority, m, big - m))
     if not deficits:
         return base

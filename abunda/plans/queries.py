@@ -25,7 +25,7 @@ from abunda.operators import taxa as tx
 from abunda.operators.oversample import smote as smote_rows
 from abunda.plans import datasets as ds
 from abunda.plans import suite
-from abunda.session import cut_lineage, scratch_path
+from abunda.session import cut_lineage, scratch_path, store
 from abunda.sources import datasets as dsio
 from abunda.sources import reports as rp
 from abunda.sources import wide as wd
@@ -61,7 +61,8 @@ def validate_profiles(spark: SparkSession, root: str) -> DataFrame:
     st = _study(spark, root)
     path = scratch_path(spark, "quarantine")
     pr.quarantine_profiles(st.profile_counts, st.sample_meta, path)
-    return spark.read.parquet(path).select("sample_id", "taxon", "rel_abundance", "reason")
+    schema = "sample_id string, taxon string, rel_abundance double, reason string"
+    return spark.read.schema(schema).parquet(path)
 
 
 def select_cohort(spark: SparkSession, root: str) -> DataFrame:
@@ -184,7 +185,7 @@ def ingest_best_params(spark: SparkSession, root: str) -> DataFrame:
     params = rp.ingest_best_params(_study(spark, root).result_files)
     path = scratch_path(spark, "best-params")
     rp.append_best_params(params, path)
-    return spark.read.parquet(path).select("run", "dataset", "model", "param", "value")
+    return spark.read.schema(params.schema).parquet(path)
 
 
 def _labeled_with_rows(st: Study):
@@ -483,7 +484,6 @@ def fit_mlp(spark: SparkSession, root: str) -> DataFrame:
 # grids, so that a search finishes in minutes; the full grids are in models.
 QUICK_FOREST_GRID = {"trees": [50, 100], "depth": [5, 30], "min_split": [2], "features": ["sqrt"]}
 QUICK_BOOSTED_GRID = {"depth": [3, 5], "min_child": [1], "rate": [0.1], "rounds": [50]}
-QUICK_ELASTIC_GRID = {"C": [0.1, 1, 10], "l1_ratio": [0.5]}
 
 
 def tune_forest(spark: SparkSession, root: str, grid=None) -> DataFrame:
@@ -504,10 +504,10 @@ def _elastic_fit_score(rows: DataFrame, p: dict) -> DataFrame:
 
 
 def grid_search(spark: SparkSession, root: str, grid=None) -> DataFrame:
-    """Mean five-fold balanced accuracy of every elastic-net candidate."""
-    rows = _model_input(spark, root)
-    result = mo.grid_search(rows.where(F.col("split") == "train"), _elastic_fit_score,
-                            grid or QUICK_ELASTIC_GRID)
+    """Mean five-fold balanced accuracy of every elastic-net candidate; the
+    first best is refitted on all training rows and its scores are stored."""
+    scores, result = mo.tune(_model_input(spark, root), _elastic_fit_score, grid or mo.ELASTIC_NET_GRID)
+    store(scores, "best-elastic-net")
     return result.table(spark)
 
 
@@ -614,10 +614,23 @@ def comparator_report(spark: SparkSession, root: str) -> DataFrame:
     text = me.report_text(report.join(
         counts.select("count_id", (F.col("tn") + F.col("fp")).alias("_s0"),
                       (F.col("tp") + F.col("fn")).alias("_s1")), "count_id"))
-    text.write.mode("overwrite").parquet(scratch_path(spark, "comparator-reports"))
+    text.write.partitionBy("comparator").text(scratch_path(spark, "comparator-reports"))
     return report
 
 
+def leaderboard_tables(spark: SparkSession, root: str) -> DataFrame:
+    """The leaderboards with a column per model, written as nine CSV tables per run."""
+    tables = store(cmp.wide_leaderboards(cmp.leaderboards(_reports(spark, root))), "leaderboard-tables")
+    tables.write.partitionBy("run", "metric", "balance").option("header", True).csv(
+        scratch_path(spark, "leaderboard-csv"))
+    return tables
+
+
+def rank_imported_models(spark: SparkSession, root: str, by: str = "macro_recall") -> DataFrame:
+    """Final models of imported reports, joined to their imported ROC AUC and ranked."""
+    return cmp.rank_imported(_reports(spark, root), ingest_auc_scores(spark, root), by)
+
+
 def _reports(spark, root) -> DataFrame:
     return rp.ingest_reports(_study(spark, root).result_files)
 

@@ -1,89 +1,62 @@
-"""Restartable streaming upserts of profile and metadata deliveries.
-
-Deliveries arrive as Parquet files in a folder.  A Structured Streaming
-query reads them in arrival order and, per micro-batch (``foreachBatch``),
-merges the batch into a table kept as Parquet partitioned by a hash bucket
-of sample_id.  Only the buckets a batch touches are read and rewritten
-(dynamic partition overwrite), so a batch costs its own size plus the
-touched part of the table, not the whole table.
-
-The merge of each table is idempotent and order-free: merging a batch twice,
-or batches in another order, gives the same table.  A restart replays at
-most the batch that was in flight (the checkpoint records committed
-offsets), so a stop at any point loses no rows and adds none twice.  The
-merged buckets are first written to a staging folder named after the batch
-id and then copied into the table, so the table is never read and
-overwritten by the same write.
+"""Restartable streaming ingest of profile and metadata deliveries.
+
+Deliveries arrive as Parquet files in a folder.  A Structured Streaming query
+reads them in arrival order and writes each micro-batch to a folder of its own,
+named after the batch id; nothing written earlier is touched.  A batch that a
+crash cut off is replayed under the same id and replaces only its own folder, so
+a stop at any point loses no rows and adds none twice.  Which release or export
+of a sample counts is settled on reading.  ``compact`` rewrites a table that has
+gathered many small batches into a new one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from abunda.functions import nan_to_null
 from abunda.operators.profiles import PROFILE_COLUMNS, current_profiles
 
-BUCKETS = 64
 
+def write_batch(batch: DataFrame, table: str, batch_id: int) -> None:
+    """Store one micro-batch; writing the same batch again replaces it."""
+    batch.write.mode("overwrite").parquet(f"{table}/batch={batch_id}")
 
-def _bucket(col: str = "sample_id", buckets: int = BUCKETS):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
 
+def _read(spark: SparkSession, table: str) -> DataFrame:
+    return spark.read.parquet(table).drop("batch")
 
-def _table_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(s.isDirectory() for s in fs.listStatus(p))
 
+def latest_profiles(rows: DataFrame) -> DataFrame:
+    """The distinct raw rows of each sample's latest release."""
+    latest = rows.groupBy("sample_id").agg(F.max("released_at").alias("released_at"))
+    return rows.join(latest, ["sample_id", "released_at"], "left_semi").dropDuplicates(PROFILE_COLUMNS)
 
-def merge_batch(spark: SparkSession, batch: DataFrame, table: str, staging: str,
-                merge: Callable[[DataFrame], DataFrame], batch_id: int,
-                buckets: int = BUCKETS) -> None:
-    """Merge one micro-batch into the bucketed table at ``table``."""
-    keyed = batch.withColumn("_bucket", _bucket(buckets=buckets))
-    touched = [r._bucket for r in keyed.select("_bucket").distinct().collect()]
-    if not touched:
-        return
-    if _table_exists(spark, table):
-        old = spark.read.parquet(table).where(F.col("_bucket").isin(touched))
-        both = old.unionByName(keyed.select(*old.columns))
-    else:
-        both = keyed
-    merged = merge(both)
-    stage = f"{staging}/batch={batch_id}"
-    merged.write.mode("overwrite").partitionBy("_bucket").parquet(stage)
-    (spark.read.parquet(stage).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(table))
 
+def latest_samples(rows: DataFrame) -> DataFrame:
+    """Each sample's row of the latest export; ties go to the smallest values, nulls last."""
+    others = [c for c in rows.columns if c not in ("sample_id", "ingested_at")]
+    order = F.struct((-F.unix_micros("ingested_at")).alias("age"), *[
+        x for c in others for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    first = rows.groupBy("sample_id").agg(F.min(order).alias("row"), F.max("ingested_at").alias("ingested_at"))
+    return first.select(*[F.col(c) if c not in others else F.col(f"row.{c}").alias(c) for c in rows.columns])
 
-def merge_profiles(rows: DataFrame) -> DataFrame:
-    """Keep each sample's latest release; distinct raw rows, invalid values
-    kept so that later repeats and conflicts are still recognised."""
-    latest = F.max("released_at").over(Window.partitionBy("sample_id"))
-    return (rows.withColumn("_latest", latest).where(F.col("released_at") == F.col("_latest"))
-            .drop("_latest").dropDuplicates(PROFILE_COLUMNS + ["_bucket"]))
 
+def compact(spark: SparkSession, table: str, new_table: str, latest: Callable[[DataFrame], DataFrame]) -> None:
+    """Write what counts of ``table`` as the first batch of ``new_table``.
 
-def merge_samples(rows: DataFrame) -> DataFrame:
-    """Keep each sample_id's row with the latest ingested_at."""
-    cols = [c for c in rows.columns if c not in ("ingested_at", "_bucket")]
-    order = [F.col("ingested_at").desc()] + [F.col(c).asc_nulls_last() for c in cols]
-    w = Window.partitionBy("sample_id").orderBy(*order)
-    return rows.withColumn("_pick", F.row_number().over(w)).where(F.col("_pick") == 1).drop("_pick")
-
+    Later batches of the same stream can go there: their ids are larger.
+    """
+    write_batch(latest(_read(spark, table)), new_table, -1)
 
-def _run(stream: DataFrame, table: str, checkpoint: str, merge, prepare,
-         available_now: bool, interval: str | None = None):
-    spark = stream.sparkSession
-    staging = table.rstrip("/") + "_staging"
 
+def _run(stream: DataFrame, table: str, checkpoint: str, prepare, available_now: bool,
+         interval: str | None = None):
     def each(batch: DataFrame, batch_id: int):
-        merge_batch(spark, prepare(batch), table, staging, merge, batch_id)
+        write_batch(prepare(batch), table, batch_id)
 
     writer = stream.writeStream.foreachBatch(each).option("checkpointLocation", checkpoint)
     if available_now:
@@ -110,17 +83,16 @@ def ingest_profiles(spark: SparkSession, deliveries: str, schema: T.StructType,
     With ``available_now`` the query reads what has arrived and stops;
     otherwise it keeps running, one micro-batch per ``interval`` (or back to
     back when unset).  The table holds the distinct raw rows of each
-    sample's latest release seen so far; ``read_current_profiles`` turns it
-    into current profiles.
+    batch; ``read_current_profiles`` turns it into current profiles.
     """
     stream = profile_stream(spark, deliveries, schema, max_files)
-    return _run(stream, table, checkpoint, merge_profiles,
-                lambda b: b.select(*PROFILE_COLUMNS), available_now, interval)
+    return _run(stream, table, checkpoint,
+                lambda b: b.select(*PROFILE_COLUMNS).distinct(), available_now, interval)
 
 
 def read_current_profiles(spark: SparkSession, table: str) -> DataFrame:
     """Current valid profiles of the ingested table (rules of current_profiles)."""
-    return current_profiles(spark.read.parquet(table).drop("_bucket"))
+    return current_profiles(_read(spark, table))
 
 
 def ingest_samples(spark: SparkSession, deliveries: str, schema: T.StructType, table: str,
@@ -140,8 +112,8 @@ def ingest_samples(spark: SparkSession, deliveries: str, schema: T.StructType, t
                 b = b.withColumn(c, nan_to_null(c))
         return b
 
-    return _run(stream, table, checkpoint, merge_samples, prepare, available_now, interval)
+    return _run(stream, table, checkpoint, prepare, available_now, interval)
 
 
 def read_samples(spark: SparkSession, table: str) -> DataFrame:
-    return spark.read.parquet(table).drop("_bucket")
+    return latest_samples(_read(spark, table))

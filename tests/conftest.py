@@ -1,18 +1,9 @@
-import os
 import tempfile
 
-import duckdb
 import pytest
 
 from abunda.session import build_session
 
-TABLES = ["sample_meta", "profile_counts", "taxon_tree", "panel_lines", "published_counts",
-          "model_predictions", "result_files"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(os.environ["TEST_DATA_DIR"], name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -25,11 +16,3 @@ def spark():
 @pytest.fixture(scope="session")
 def tmp_root():
     return tempfile.mkdtemp(prefix="abunda-tests-out-")
-
-
-def duck(folder: str):
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
-    return con

@@ -1,9 +1,28 @@
 """Comparison of Spark results with expected rows."""
 
+import os
+
+import duckdb
 import numpy as np
 import pandas as pd
 
 
+TABLES = ["sample_meta", "profile_counts", "taxon_tree", "panel_lines", "published_counts",
+          "model_predictions", "result_files"]
+
+
+def data_dir(name: str) -> str:
+    return os.path.join(os.environ["TEST_DATA_DIR"], name)
+
+
+def duck(folder: str):
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{folder}/{t}.parquet'")
+    return con
+
+
 def _normalise(df: pd.DataFrame) -> pd.DataFrame:
     out = df.copy()
     for c in out.columns:

@@ -108,7 +108,7 @@ def test_roc_curve_drops_collinear_points(spark):
     pts = sorted((r.point, r.fpr, r.tpr) for r in me.roc_curve(df).collect())
     assert pts[0] == (0, 0.0, 0.0)
     assert pts[-1][1:] == (1.0, 1.0)
-    assert (pts[1][1], pts[1][2]) == (0.0, 0.5) or len(pts) == 3
+    assert pts == [(0, 0.0, 0.0), (1, 0.0, 0.5), (2, 0.0, 1.0), (3, 1.0, 1.0)]
     xs = np.array([p[1] for p in pts])
     assert (np.diff(xs) >= 0).all()
 
