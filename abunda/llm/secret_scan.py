@@ -81,18 +81,24 @@ def labelled_samples(docs: DataFrame, sample_docs: int, sample_chars: int) -> Da
             .unionAll(sample.select(F.lit("ordinary").alias("label"), words.alias("token"))))
 
 
-def fit_transition_scores(samples: DataFrame, smoothing: float = 0.5) -> list[float]:
+def fit_transition_scores(samples: DataFrame, prior: float = 10.0) -> list[float]:
     """Log-likelihood ratios of each character following another, secret over ordinary.
 
-    Unseen pairs are smoothed, so without any sample every ratio is 0.  The
-    list has one entry per pair of characters of ``ALPHABET``.
+    Each model mixes a character's followers with the frequencies of all
+    characters, which weigh as much as ``prior`` samples, so rare characters
+    are judged too.  Without any sample every ratio is 0.  The list has one
+    entry per pair of characters of ``ALPHABET``.
     """
     size = len(ALPHABET)
-    counts = {label: [[smoothing] * size for _ in ALPHABET] for label in ("secret", "ordinary")}
+    counts = {label: [[0] * size for _ in ALPHABET] for label in ("secret", "ordinary")}
     for row in _transitions(samples).filter(F.col("pair").rlike(f"^[{ALPHABET}]{{2}}$")).collect():
         counts[row.label][ALPHABET.index(row.pair[0])][ALPHABET.index(row.pair[1])] += row["count"]
-    logs = {label: [[math.log(n / sum(line)) for n in line] for line in table] for label, table in counts.items()}
-    return [s - o for secret, ordinary in zip(logs["secret"], logs["ordinary"]) for s, o in zip(secret, ordinary)]
+    logs = {}
+    for label, table in counts.items():
+        totals = [sum(column) + 0.5 for column in zip(*table)]
+        shares = [n / sum(totals) for n in totals]
+        logs[label] = [math.log((n + prior * share) / (sum(line) + prior)) for line in table for n, share in zip(line, shares)]
+    return [s - o for s, o in zip(logs["secret"], logs["ordinary"])]
 
 
 def randomness(token: Column, scores: list[float]) -> Column:
