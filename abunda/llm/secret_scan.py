@@ -68,7 +68,8 @@ def labelled_samples(docs: DataFrame, sample_docs: int, sample_chars: int) -> Da
 
     Secrets come from all documents; ordinary words from the first
     ``sample_chars`` characters of the ``sample_docs`` documents whose text
-    has the smallest hash, with known secrets cut out.
+    has the smallest hash, with known secrets cut out.  Only words found more
+    than once count as ordinary, since an unknown secret seldom recurs.
     """
     secrets = docs.select(F.explode(known_secrets(F.col("text"))).alias("span"))
     sample = (docs.select(F.xxhash64("text").alias("draw"), F.substring("text", 1, sample_chars).alias("text"))
@@ -77,8 +78,9 @@ def labelled_samples(docs: DataFrame, sample_docs: int, sample_chars: int) -> Da
     for pattern in FORMATS.values():
         text = F.regexp_replace(text, pattern, " ")
     words = F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
+    recurring = sample.select(words.alias("token")).groupBy("token").count().filter("count > 1")
     return (secrets.select(F.lit("secret").alias("label"), F.substring("span.value", 1, 1000).alias("token"))
-            .unionAll(sample.select(F.lit("ordinary").alias("label"), words.alias("token"))))
+            .unionAll(recurring.select(F.lit("ordinary").alias("label"), "token")))
 
 
 def fit_transition_scores(samples: DataFrame, prior: float = 10.0) -> list[float]:
