@@ -57,10 +57,10 @@ def known_secrets(text: Column) -> Column:
 
 
 def _transitions(samples: DataFrame) -> DataFrame:
-    """Counts of character pairs in ``samples`` (label, token)."""
+    """Counts of character pairs in ``samples`` (label, token, weight)."""
     pairs = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))
-    return (samples.filter(F.length("token") > 1).select("label", F.explode(pairs).alias("pair"))
-            .groupBy("label", "pair").count())
+    return (samples.filter(F.length("token") > 1).select("label", "weight", F.explode(pairs).alias("pair"))
+            .groupBy("label", "pair").agg(F.sum("weight").alias("count")))
 
 
 def labelled_samples(docs: DataFrame, sample_docs: int, sample_chars: int) -> DataFrame:
@@ -78,9 +78,10 @@ def labelled_samples(docs: DataFrame, sample_docs: int, sample_chars: int) -> Da
     for pattern in FORMATS.values():
         text = F.regexp_replace(text, pattern, " ")
     words = F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
-    recurring = sample.select(words.alias("token")).groupBy("token").count().filter("count > 1")
-    return (secrets.select(F.lit("secret").alias("label"), F.substring("span.value", 1, 1000).alias("token"))
-            .unionAll(recurring.select(F.lit("ordinary").alias("label"), "token")))
+    recurring = sample.select(words.alias("token")).groupBy("token").agg(F.count("*").alias("weight")).filter("weight > 1")
+    return (secrets.select(F.lit("secret").alias("label"), F.substring("span.value", 1, 1000).alias("token"),
+                           F.lit(1).cast("long").alias("weight"))
+            .unionAll(recurring.select(F.lit("ordinary").alias("label"), "token", "weight")))
 
 
 def fit_transition_scores(samples: DataFrame, prior: float = 10.0) -> list[float]:
