@@ -185,7 +185,7 @@ def ingest_best_params(spark: SparkSession, root: str) -> DataFrame:
     params = rp.ingest_best_params(_study(spark, root).result_files)
     path = scratch_path(spark, "best-params")
     rp.append_best_params(params, path)
-    return spark.read.schema(params.schema).parquet(path)
+    return spark.read.schema(params.schema).parquet(path).select(params.columns)
 
 
 def _labeled_with_rows(st: Study):

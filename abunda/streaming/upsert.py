@@ -39,8 +39,8 @@ def latest_profiles(rows: DataFrame) -> DataFrame:
 def latest_samples(rows: DataFrame) -> DataFrame:
     """Each sample's row of the latest export; ties go to the smallest values, nulls last."""
     others = [c for c in rows.columns if c not in ("sample_id", "ingested_at")]
-    order = F.struct((-F.unix_micros("ingested_at")).alias("age"), *[
-        x for c in others for x in (F.col(c).isNull().alias(f"no_{c}"), F.col(c))])
+    order = F.struct((-F.unix_micros("ingested_at")).alias("_age"), *[
+        x for c in others for x in (F.col(c).isNull().alias(f"_no_{c}"), F.col(c))])
     first = rows.groupBy("sample_id").agg(F.min(order).alias("row"), F.max("ingested_at").alias("ingested_at"))
     return first.select(*[F.col(c) if c not in others else F.col(f"row.{c}").alias(c) for c in rows.columns])
 
