@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from abunda.operators import cohort as co
 from abunda.operators import compare as cmp
 from abunda.operators import features as fe
+from abunda.operators import forest_search as fs
 from abunda.operators import metrics as me
 from abunda.operators import models as mo
 from abunda.operators import neighbours as nb
@@ -480,23 +481,18 @@ def fit_mlp(spark: SparkSession, root: str) -> DataFrame:
     return mo.fit_mlp(_model_input(spark, root))
 
 
-# Grids used by the named tuning jobs: a few candidates from the study's
-# grids, so that a search finishes in minutes; the full grids are in models.
-QUICK_FOREST_GRID = {"trees": [50, 100], "depth": [5, 30], "min_split": [2], "features": ["sqrt"]}
-QUICK_BOOSTED_GRID = {"depth": [3, 5], "min_child": [1], "rate": [0.1], "rounds": [50]}
-
-
-def tune_forest(spark: SparkSession, root: str, grid=None) -> DataFrame:
-    """Forest refitted with the best candidate of a five-fold search."""
-    scores, _ = mo.tune(_model_input(spark, root), mo.forest_fit_score, grid or QUICK_FOREST_GRID)
-    return scores
+def tune_forest(spark: SparkSession, root: str, grid: dict[str, list] | None = None) -> DataFrame:
+    """Forest refitted with the best of all candidates of the study's grid, by
+    five-fold balanced accuracy."""
+    rows = _model_input(spark, root)
+    result = fs.search_forest(rows.where(F.col("split") == "train"), grid or mo.FOREST_GRID)
+    return fs.fit_forest_of(rows, **result.best)
 
 
-def tune_boosted(spark: SparkSession, root: str, grid=None) -> DataFrame:
-    """Boosted trees refitted with the best candidate of a five-fold search."""
-    scores, _ = mo.tune(_model_input(spark, root), mo.boosted_fit_score,
-                        grid or QUICK_BOOSTED_GRID)
-    return scores
+def tune_boosted(spark: SparkSession, root: str, grid: dict[str, list] | None = None) -> DataFrame:
+    """Boosted trees refitted with the best of all candidates of the study's
+    grid, by five-fold balanced accuracy; hundreds of fits, so it takes hours."""
+    return mo.tune(_model_input(spark, root), mo.boosted_fit_score, grid or mo.BOOSTED_GRID)[0]
 
 
 def _elastic_fit_score(rows: DataFrame, p: dict) -> DataFrame:
@@ -512,11 +508,12 @@ def grid_search(spark: SparkSession, root: str, grid=None) -> DataFrame:
 
 
 def model_suite(spark: SparkSession, root: str, run_id: str = "run_spark") -> DataFrame:
-    """The eleven classifiers on all twelve datasets (quick settings): one
-    predictions table, written with its evaluation and parameter log."""
+    """The eleven classifiers on all twelve datasets, with the study's full
+    searches (hours): one predictions table, written with its evaluation and
+    parameter log."""
     rows, _ = _all_datasets(spark, root)
     rows = cut_lineage(rows)
-    predictions, params = suite.run_suite(spark, rows, run_id, suite.QUICK)
+    predictions, params = suite.run_suite(spark, rows, run_id)
     predictions = cut_lineage(predictions)
     path = scratch_path(spark, "model-suite")
     (predictions.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")

@@ -16,13 +16,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abunda.operators import models as mo
+from abunda.operators.forest_search import fit_forest_of, search_forest
 from abunda.session import cut_lineage
 
 
 @dataclass
 class SuiteConfig:
-    """Sizes and grids of the suite.  ``STUDY`` holds the study's settings;
-    ``QUICK`` small ensembles and one- or two-candidate grids."""
+    """Sizes and grids of the suite; the defaults are the study's settings."""
     forest_trees: int = 100
     boosted_rounds: int = 100
     forest_grid: dict = field(default_factory=lambda: dict(mo.FOREST_GRID))
@@ -32,29 +32,18 @@ class SuiteConfig:
     svc_grid: dict = field(default_factory=lambda: dict(mo.SVC_GRID))
     knn_grid: dict = field(default_factory=lambda: dict(mo.KNN_GRID))
     folds: int = 5
-    mlp_iterations: int = 100
     parallelism: int = 4
 
 
-STUDY = SuiteConfig()
-QUICK = SuiteConfig(
-    forest_trees=20, boosted_rounds=20,
-    forest_grid={"trees": [20], "depth": [10], "min_split": [2], "features": ["sqrt"]},
-    boosted_grid={"depth": [3], "min_child": [1], "rate": [0.1], "rounds": [20]},
-    logistic_grid={"C": [1.0]}, elastic_grid={"C": [1.0], "l1_ratio": [0.5]},
-    svc_grid={"C": [1.0]}, knn_grid={"k": [5], "weights": ["uniform"], "metric": ["euclidean"]},
-    mlp_iterations=50, parallelism=4)
-
-
-def _best(rows: DataFrame, fit_score, grid: dict, cfg: SuiteConfig) -> dict:
+def _best(rows: DataFrame, fit_score, grid: dict, cfg: SuiteConfig, metric=mo.balanced_accuracy_of) -> dict:
     candidates = mo.expand_grid(grid)
     if len(candidates) == 1:
         return candidates[0]
     return mo.grid_search(rows.where(F.col("split") == "train"), fit_score, grid,
-                          cfg.folds, parallelism=cfg.parallelism).best
+                          cfg.folds, parallelism=cfg.parallelism, metric=metric).best
 
 
-def run_dataset(rows: DataFrame, cfg: SuiteConfig = QUICK):
+def run_dataset(rows: DataFrame, cfg: SuiteConfig = SuiteConfig()):
     """Fit and score the eleven models on one dataset's rows.
 
     Returns (predictions, params): predictions are (model, split, sample_id,
@@ -70,14 +59,14 @@ def run_dataset(rows: DataFrame, cfg: SuiteConfig = QUICK):
         params.extend((name, k, str(v)) for k, v in chosen.items())
 
     add("Random_Forest_Basic", mo.fit_forest(rows, trees=cfg.forest_trees)[0])
-    p = _best(rows, mo.forest_fit_score, cfg.forest_grid, cfg)
+    p = search_forest(rows.where(F.col("split") == "train"), cfg.forest_grid, cfg.folds, parallelism=cfg.parallelism).best
     log("Random_Forest_Optimized", p)
-    add("Random_Forest_Optimized", mo.forest_fit_score(rows, p))
+    add("Random_Forest_Optimized", fit_forest_of(rows, **p))
     add("XGBoost_Basic", mo.fit_boosted(rows, rounds=cfg.boosted_rounds))
     p = _best(rows, mo.boosted_fit_score, cfg.boosted_grid, cfg)
     log("XGBoost_Optimized", p)
     add("XGBoost_Optimized", mo.boosted_fit_score(rows, p))
-    p = _best(rows, lambda r, q: mo.fit_linear_svc(r, q["C"]), cfg.svc_grid, cfg)
+    p = _best(rows, lambda r, q: mo.fit_linear_svc(r, q["C"]), cfg.svc_grid, cfg, mo.accuracy_of)
     log("Linear_SVC_Optimized", p)
     add("Linear_SVC_Optimized", mo.calibrated_svc(rows, p["C"]))
     p = _best(rows, lambda r, q: mo.fit_logistic(r, q["C"]), cfg.logistic_grid, cfg)
@@ -93,7 +82,7 @@ def run_dataset(rows: DataFrame, cfg: SuiteConfig = QUICK):
     add("KNN_Optimized", mo.knn_classifier(rows, p["k"], p["weights"], p["metric"]))
     add("Majority_Class_Classifier", mo.majority_classifier(rows))
     add("Chance_Class_Classifier", mo.chance_classifier(rows))
-    add("Neural_Network", mo.fit_mlp(rows, epochs=cfg.mlp_iterations))
+    add("Neural_Network", mo.fit_mlp(rows))
     preds = out[0]
     for o in out[1:]:
         preds = preds.unionByName(o)
@@ -101,7 +90,7 @@ def run_dataset(rows: DataFrame, cfg: SuiteConfig = QUICK):
 
 
 def run_suite(spark: SparkSession, datasets: DataFrame, run_id: str,
-              cfg: SuiteConfig = QUICK, names=None):
+              cfg: SuiteConfig = SuiteConfig(), names=None):
     """Run the suite on every dataset of ``datasets`` (rows with a dataset
     column).  Returns (predictions, params) as DataFrames."""
     names = names or sorted(r.dataset for r in datasets.select("dataset").distinct().collect())
