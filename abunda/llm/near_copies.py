@@ -15,6 +15,8 @@ from abunda.llm.words import MULTIPLIER, Words, mix, windows
 from abunda.session import store
 
 SHINGLE_WORDS = 5
+BINS = 256
+BLOCK_ROWS = 256
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -120,6 +122,65 @@ def verified_links(pairs: DataFrame, texts: DataFrame, threshold: float) -> Data
                  .filter("similarity > 0"), "links")
 
 
+def _profile(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Number of shingles of each text, and how many fall into each of ``BINS`` bins, up to 255."""
+    reader = Words()
+    for batch in batches:
+        items = [shingles(reader.of(text)) for text in batch["text"]]
+        bins = [np.bincount((x >> np.uint64(56)).astype(np.int64), minlength=BINS) for x in items]
+        yield pd.DataFrame({"doc": batch["doc"], "n": [len(x) for x in items],
+                            "bins": [np.minimum(x, 255).astype(np.uint8).tobytes() for x in bins]})
+
+
+def _possible(threshold: float):
+    """Pairs of different groups whose shingle counts allow a similarity of ``threshold``.
+
+    Texts share at most as many shingles as their bins do, so no pair that is
+    similar enough is lost.
+    """
+    def search(left: pd.DataFrame, right: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), np.int64)]
+        if len(left) and len(right):
+            own, other = (np.frombuffer(b"".join(x["bins"]), np.uint8).reshape(-1, BINS) for x in (left, right))
+            docs, labels, n = (right[c].to_numpy() for c in ("doc", "label", "n"))
+            spare = n - other.sum(axis=1, dtype=np.int64)
+            for doc, label, size, bins in zip(left["doc"], left["label"], left["n"], own):
+                needed = threshold * (size + n) / (1 + threshold) - 1e-9
+                at = np.flatnonzero((labels != label) & (np.minimum(size, n) >= needed))
+                shared = np.minimum(other[at], bins).sum(axis=1, dtype=np.int64) + spare[at]
+                at = at[shared >= needed[at]]
+                found.append(np.c_[np.minimum(docs[at], doc), np.maximum(docs[at], doc)])
+        return pd.DataFrame(np.concatenate(found), columns=["a", "b"])
+    return search
+
+
+def open_pairs(near: DataFrame, groups: DataFrame, texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) that share a bucket of ``near`` (sketch, doc), but no group, and may be similar enough.
+
+    In each bucket, the texts outside its largest group meet all others, in
+    blocks of about ``BLOCK_ROWS`` by ``BLOCK_ROWS`` texts.
+    """
+    labelled = store(near.join(groups.withColumnRenamed("node", "doc"), "doc", "left")
+                     .select("sketch", "doc", F.coalesce("label", "doc").alias("label")), "bucket-groups")
+    mixed = (labelled.groupBy("sketch", "label").agg(F.count("*").alias("size")).groupBy("sketch")
+             .agg(F.sum("size").alias("size"), F.max(F.struct("size", "label")).alias("main"))
+             .filter("size > main.size")
+             .select("sketch", F.col("main.label").alias("main"),
+                     F.ceil((F.col("size") - F.col("main.size")) / BLOCK_ROWS).cast("int").alias("rows"),
+                     F.ceil(F.col("size") / BLOCK_ROWS).cast("int").alias("columns")))
+    members = store(labelled.join(mixed, "sketch"), "open-buckets")
+    profiles = store(texts.join(members.select("doc").distinct(), "doc", "left_semi")
+                     .mapInPandas(_profile, "doc long, n long, bins binary"), "shingle-bins")
+    members = members.join(profiles, "doc")
+    place = lambda count: F.pmod(F.xxhash64("doc", "sketch"), F.col(count)).cast("int")
+    every = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    columns = ["sketch", "row", "column", "doc", "label", "n", "bins"]
+    left = members.filter("label <> main").withColumn("row", place("rows")).withColumn("column", every("columns"))
+    right = members.withColumn("column", place("columns")).withColumn("row", every("rows"))
+    cells = [side.select(columns).toDF(*columns).groupBy("sketch", "row", "column") for side in (left, right)]
+    return cells[0].cogroup(cells[1]).applyInPandas(_possible(threshold), "a long, b long").distinct()
+
+
 def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32, chosen: int = 5, hubs: int = 8,
                      id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose texts are near copies of each other.
@@ -132,9 +193,10 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32
 
     Equal texts meet first and are compared once.  Of the texts that share a
     sketch, all pairs are compared if there are at most ``hubs`` of them.  In a
-    larger bucket, each is compared with ``hubs`` central ones, those that share
-    sketches with the most other texts: variants of a text lie nearer to it than
-    to each other, so groups stay connected and the work stays linear.
+    larger bucket, each is first compared with ``hubs`` central ones, those that
+    share sketches with the most other texts: variants of a text lie nearer to it
+    than to each other, so this connects most of a group.  Then all pairs of a
+    bucket that are still in different groups are compared.
 
     A null or blank text is like equal
     texts only; rows without an id are left out; of repeated ids with different
@@ -162,8 +224,15 @@ def near_copy_groups(docs: DataFrame, threshold: float = 0.8, sketches: int = 32
              .filter("doc <> hub").select(F.least("doc", "hub").alias("a"), F.greatest("doc", "hub").alias("b")))
     texts = store(distinct.join(central.select("doc"), "doc", "left_semi").groupBy("doc")
                   .agg(F.min("text").alias("text")), "candidate-texts")
-    links = verified_links(store(pairs.distinct(), "hub-pairs"), texts, threshold)
+    pairs = store(pairs.distinct(), "hub-pairs")
+    links = verified_links(pairs, texts, threshold)
     groups = connected_components(links)
+    rest = open_pairs(near.filter(F.col("size") > hubs).select("sketch", "doc"), groups, texts, threshold)
+    more = verified_links(store(rest.join(pairs, ["a", "b"], "left_anti"), "open-pairs"), texts, threshold)
+    if not more.isEmpty():
+        links = links.unionAll(more)
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("label").alias("b"))
+                                      .unionAll(more.select("a", "b")))
     degrees = (links.select("a").unionAll(links.select("b")).groupBy(F.col("a").alias("node"))
                .agg(F.count("*").alias("n_links")))
     classes = groups.join(degrees, "node").withColumnRenamed("node", "doc")

@@ -217,3 +217,20 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     assert np.mean([got[i][0] == rows[i][2] for i in held_out]) > 0.95
     assert got[900] == got[901] == ("und", 0.0) and got[902][0] == "aa" and all(0 <= s <= 1 for _, s in got.values())
     assert {900, 901}.isdisjoint(r.doc_id for r in language.keep_identified(docs, network).collect())
+
+
+def test_large_buckets_lose_no_link(spark):
+    rng = random.Random(9)
+
+    def edited(text, places):
+        return [words(rng, 1)[0] if i in places else word for i, word in enumerate(text)]
+
+    base = words(rng, 100)
+    texts = [edited(base, [rng.randrange(100)]) for _ in range(60)]
+    for _ in range(12):
+        near = edited(base, [20, 40])
+        texts += [near, edited(near, [60, 80])]
+    docs = table(spark, enumerate(map(" ".join, texts)))
+    some, every = ({r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs, sketches=4, chosen=1, hubs=hubs).collect()}
+                   for hubs in (8, len(texts)))
+    assert some == every
