@@ -1,9 +1,8 @@
-"""Benchmark items that occur in documents: SimHash windows, multi-index search, exact check."""
+"""Benchmark items that occur in documents: lookup of telling shingles, exact check."""
 
 from __future__ import annotations
 
-import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
@@ -16,83 +15,70 @@ from abunda.llm.words import Words, windows
 from abunda.session import store
 
 SHINGLE_WORDS = 5
-RADIUS = 3
-BLOCKS = RADIUS + 1
+FILTER_BITS = 20
 CHUNK_WORDS = 1 << 15
 
 
-def fingerprints(words: np.ndarray, sizes: list[int]) -> Iterator[tuple[int, int, np.ndarray]]:
-    """(size, stride, SimHashes) of the windows of each of ``sizes``, powers of two from 4.
-
-    Bit i of a SimHash is set if more than half of the window's words have it.
-    Windows start at every quarter of their size; sums of a size come from two
-    of half that size.
-    """
-    bits = np.unpackbits(words.view(np.uint8).reshape(-1, 8), axis=1)
-    size, stride, sums = 1, 1, bits
-    while size < max(sizes) and len(sums):
-        shift = size // stride
-        sums = sums[:-shift] + sums[shift:]
-        size *= 2
-        if size > 4:
-            sums, stride = sums[::2], stride * 2
-        if size == 128:
-            sums = sums.astype(np.uint16)
-        if size in sizes and len(sums):
-            yield size, stride, np.packbits(sums > size // 2, axis=1).view(np.uint64).ravel()
-
-
 class ItemIndex:
-    """Fingerprints of all windows of the benchmark items, found by any equal block of bits.
+    """Benchmark items, found by those of their shingles that no near copy can lack altogether.
 
-    Two fingerprints that differ in at most ``RADIUS`` bits agree in one of
-    ``RADIUS + 1`` blocks, so looking up every block finds all of them.
+    A text that holds ``threshold`` of an item's weight misses at most the
+    rest.  So shingles that weigh more than that rest are enough to look up:
+    the text holds one of them at least.
     """
 
-    def __init__(self, items: list[tuple[int, str]], min_words: int):
+    def __init__(self, items: list[tuple[int, str]], min_words: int, threshold: float):
         reader = Words(plain=True)
         self.ids, self.words, holders = [], [], Counter()
         for item, text in items:
             words = reader.of(text or "")
-            if len(words) >= min_words:
+            if len(words) >= max(min_words, SHINGLE_WORDS):
                 self.ids.append(item)
                 self.words.append(words)
                 holders.update(set(windows(words, SHINGLE_WORDS).tolist()))
-        self.shingles = [{s: n / holders[s] for s, n in Counter(windows(w, SHINGLE_WORDS).tolist()).items()}
-                         for w in self.words]
+        self.counts = [Counter(windows(w, SHINGLE_WORDS).tolist()) for w in self.words]
+        self.shingles = [{s: n / holders[s] for s, n in own.items()} for own in self.counts]
         self.totals = [sum(x.values()) for x in self.shingles]
-        parts = defaultdict(list)
-        for i, words in enumerate(self.words):
-            size = 1 << max(2, int(math.log2(2 * len(words) / 3)))
-            for offset in range(len(words) - size + 1):
-                bits = np.unpackbits(words[offset:offset + size].view(np.uint8).reshape(-1, 8), axis=1)
-                parts[size].append((np.packbits(bits.sum(axis=0) > size // 2).view(np.uint64)[0], i, offset))
-        self.tables = {}
-        for size, rows in parts.items():
-            prints, item, offset = (np.array(x, kind) for x, kind in zip(zip(*rows), (np.uint64, np.int64, np.int64)))
-            blocks = []
-            for b in range(BLOCKS):
-                key = prints.view(np.uint16).reshape(-1, 4)[:, b]
-                order = np.argsort(key, kind="stable")
-                blocks.append((order, np.searchsorted(key[order], np.arange((1 << 16) + 1))))
-            self.tables[size] = (prints, item, offset, blocks)
-
-    def candidates(self, words: np.ndarray) -> set[tuple[int, int]]:
-        """(item, place) where an item may start in ``words``."""
-        found = set()
-        for size, stride, prints in fingerprints(words, list(self.tables)):
-            known, item, offset, blocks = self.tables[size]
-            keys = prints.view(np.uint16).reshape(-1, 4)
-            for b, (order, bounds) in enumerate(blocks):
-                start, end = bounds[keys[:, b]], bounds[keys[:, b].astype(np.int64) + 1]
-                at = np.flatnonzero(end > start)
-                n = (end - start)[at]
-                window = np.repeat(at, n)
-                entry = order[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start[at], n)]
-                near = np.bitwise_count(prints[window] ^ known[entry]) <= RADIUS
-                window, entry = window[near], entry[near]
-                found.update(zip(item[entry].tolist(), (window * stride - offset[entry]).tolist()))
-        return found
+        keys = []
+        for i, own in enumerate(self.shingles):
+            weight = 0.0
+            for s in sorted(own, key=own.get, reverse=True):
+                keys.append((s, i))
+                weight += own[s]
+                if weight > (1 - threshold + 1e-9) * self.totals[i]:
+                    break
+        keys.sort()
+        self.keys, self.items = np.array([s for s, _ in keys], np.uint64), np.array([i for _, i in keys], np.int64)
+        self.known = np.zeros(1 << FILTER_BITS, np.bool_)
+        self.known[self.keys >> np.uint64(64 - FILTER_BITS)] = True
+
+    def candidates(self, held: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Places in the shingles ``held`` and the items that each may belong to."""
+        at = np.flatnonzero(self.known[held >> np.uint64(64 - FILTER_BITS)])
+        start, end = (np.searchsorted(self.keys, held[at], side) for side in ("left", "right"))
+        n = end - start
+        return np.repeat(at, n), self.items[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n) + np.repeat(start, n)]
+
+    def best_start(self, item: int, held: np.ndarray) -> int:
+        """Start of the stretch, as long as the item, that holds most of it in a text of shingles ``held``.
+
+        Some best stretch starts with a shingle of the item, so only those are tried.
+        """
+        own, counts = self.shingles[item], self.counts[item]
+        hits = [(p, s) for p, s in enumerate(held.tolist()) if s in own]
+        length = len(self.words[item]) - SHINGLE_WORDS + 1
+        inside, weight, end, best = Counter(), 0.0, 0, (0.0, 0)
+        for place, shingle in hits:
+            while end < len(hits) and hits[end][0] < place + length:
+                new = hits[end][1]
+                inside[new] += 1
+                weight += own[new] / counts[new] * (inside[new] <= counts[new])
+                end += 1
+            if weight > best[0] + 1e-9:
+                best = (weight, place)
+            weight -= own[shingle] / counts[shingle] * (inside[shingle] <= counts[shingle])
+            inside[shingle] -= 1
+        return best[1]
 
     def similarity(self, item: int, window: np.ndarray) -> float:
         """Weight of the item's shingles that ``window`` holds, over that of all.
@@ -100,7 +86,7 @@ class ItemIndex:
         A shingle weighs less the more items share it.
         """
         held = Counter(windows(window, SHINGLE_WORDS).tolist())
-        own, n_own = self.shingles[item], Counter(windows(self.words[item], SHINGLE_WORDS).tolist())
+        own, n_own = self.shingles[item], self.counts[item]
         return sum(w * min(1, held[s] / n_own[s]) for s, w in own.items() if s in held) / self.totals[item]
 
 
@@ -108,18 +94,20 @@ def _search(index: ItemIndex, threshold: float):
     def matches(docs: list[int], texts: list[np.ndarray]) -> Iterator[tuple]:
         ends = np.cumsum([len(t) for t in texts])
         words = np.concatenate(texts)
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for item, place in index.candidates(words):
-            length = len(index.words[item])
-            doc = int(np.searchsorted(ends, place + length // 2, side="right"))
-            if doc < len(texts):
-                first = int(ends[doc]) - len(texts[doc])
-                start, end = max(place, first), min(place + length, int(ends[doc]))
-                found = index.similarity(item, words[start:end])
-                if found >= threshold and (found, first - start) > best.get((doc, item), (0.0, 0)):
-                    best[doc, item] = (found, first - start)
-        for (doc, item), (found, start) in best.items():
-            yield docs[doc], index.ids[item], found, -start
+        held = windows(words, SHINGLE_WORDS)
+        spans: dict[tuple[int, int], tuple[int, int]] = {}
+        places, items = index.candidates(held)
+        for doc, item, place in zip(np.searchsorted(ends, places, side="right").tolist(), items.tolist(), places.tolist()):
+            if place + SHINGLE_WORDS <= ends[doc]:
+                spans[doc, item] = (spans.get((doc, item), (place,))[0], place)
+        for (doc, item), (low, high) in spans.items():
+            length, first, end = len(index.words[item]), int(ends[doc]) - len(texts[doc]), int(ends[doc])
+            low, high = max(first, low - length), min(end, high + length)
+            start = low + index.best_start(item, held[low:high - SHINGLE_WORDS + 1])
+            found = index.similarity(item, words[start:min(start + length, end)])
+            if found >= threshold:
+                before = int(np.argmax(windows(index.words[item], SHINGLE_WORDS) == held[start]))
+                yield docs[doc], index.ids[item], found, max(0, start - before - first)
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         reader = Words(plain=True)
@@ -138,7 +126,7 @@ def _search(index: ItemIndex, threshold: float):
     return run
 
 
-def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, min_words: int = 8,
+def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float = 0.8, min_words: int = SHINGLE_WORDS,
                          block_chars: int = 4 << 20, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Find the benchmark items that documents hold, whole or nearly.
 
@@ -150,8 +138,8 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float
 
     Every task gets an index of the items.  To bound it, items are dealt into
     blocks of about ``block_chars`` characters, and the documents are searched
-    once per block.  Items of fewer than ``min_words`` words occur in ordinary
-    text and match nothing.  Null texts and documents without an id match
+    once per block.  Items of fewer than ``min_words`` words, or too short for a
+    shingle, match nothing.  Null texts and documents without an id match
     nothing; repeated rows give repeated results.
     """
     texts = docs.select(F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).alias("text")).dropna()
@@ -161,7 +149,7 @@ def find_benchmark_leaks(docs: DataFrame, benchmark: DataFrame, threshold: float
     found = []
     for block in range(n_blocks):
         own = items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n_blocks)) == block)
-        index = ItemIndex([tuple(row) for row in own.collect()], min_words)
+        index = ItemIndex([tuple(row) for row in own.collect()], min_words, threshold)
         if index.ids:
             found.append(texts.mapInPandas(_search(index, threshold),
                                            "doc_id long, item_id long, similarity double, start_word int"))

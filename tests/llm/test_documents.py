@@ -234,3 +234,23 @@ def test_large_buckets_lose_no_link(spark):
     some, every = ({r.doc_id: r.group_id for r in near_copies.near_copy_groups(docs, sketches=4, chosen=1, hubs=hubs).collect()}
                    for hubs in (8, len(texts)))
     assert some == every
+
+
+def test_benchmark_items_with_changed_words_are_found(spark):
+    rng = random.Random(10)
+    items, texts = [words(rng, n) for n in [5, 6, *range(30, 200, 2)]], {}
+    shingles = lambda w: {tuple(w[j:j + 5]) for j in range(len(w) - 4)}
+    for i, item in enumerate(items):
+        for copy in range(6):
+            edited = list(item)
+            for place in rng.sample(range(len(item)), min(copy, len(item) // 25)):
+                edited[place] = "edited"
+            if copy == 5 and len(item) > 30:
+                edited.insert(len(item) // 2, "inserted")
+            texts[100 * i + copy] = words(rng, 20) + edited + words(rng, 20)
+    want = {(d, i) for d, w in texts.items() for i in [d // 100]
+            if any(len(shingles(items[i]) & shingles(w[p:p + len(items[i])])) >= 0.8 * len(shingles(items[i])) for p in range(len(w)))}
+    bench = spark.createDataFrame([(i, " ".join(x)) for i, x in enumerate(items)], "item_id long, text string")
+    found = decontamination.find_benchmark_leaks(table(spark, [(d, " ".join(w)) for d, w in texts.items()]), bench).collect()
+    assert {(r.doc_id, r.item_id) for r in found} == want and len(want) > 400
+    assert all(abs(r.start_word - 20) <= 1 for r in found)
