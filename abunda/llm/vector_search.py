@@ -39,12 +39,15 @@ def _feasible(query: np.ndarray, units: np.ndarray, cosine: float) -> np.ndarray
     """Places of unit vectors that may reach ``cosine`` with the unit vector ``query``.
 
     At a coordinate q of the query, a vector within that angle has a value
-    within q * cosine +- sqrt((1 - q^2)(1 - cosine^2)).
+    within q * cosine +- sqrt((1 - q^2)(1 - cosine^2)).  If the angle takes in
+    the axis itself, values reach up to 1, or down to -1.
     """
     places = np.arange(len(units))
     for f in np.argsort(-np.abs(query))[:FOCUS]:
         reach = math.sqrt(max(0.0, (1 - query[f] ** 2) * (1 - cosine ** 2))) + 1e-9
-        places = places[np.abs(units[places, f] - query[f] * cosine) <= reach]
+        low = query[f] * cosine - reach if query[f] > -cosine else -math.inf
+        high = query[f] * cosine + reach if query[f] < cosine else math.inf
+        places = places[(units[places, f] >= low) & (units[places, f] <= high)]
     return places
 
 
