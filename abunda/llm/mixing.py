@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from abunda.session import store
 
+PART_MEAN = 16.0
+
 
 def poisson_count(mean: Column, draw: Column, largest_mean: float) -> Column:
     """Invert the Poisson distribution of ``mean`` at ``draw``, uniform in [0, 1).
@@ -33,16 +35,28 @@ def uniform_draw(*cols: str | Column) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(1 << 53))
 
 
+def repetitions(mean: Column, largest_mean: float, *key: str | Column) -> Column:
+    """A Poisson count of any ``mean`` up to ``largest_mean``, fixed by ``key``.
+
+    A large mean is the sum of equal parts of at most ``PART_MEAN``, each with
+    a draw of its own, as the inversion of a large one would underflow.
+    """
+    parts = F.greatest(F.ceil(mean / PART_MEAN), F.lit(1))
+    return F.aggregate(F.sequence(F.lit(1).cast("long"), parts), F.lit(0), lambda count, part: count + poisson_count(
+        mean / parts, uniform_draw(*key, part), min(largest_mean, PART_MEAN)))
+
+
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size: float = 1.0,
-                max_mean: float = 16.0, seed: int = 7, source_col: str = "source",
+                max_mean: float | None = None, seed: int = 7, source_col: str = "source",
                 id_col: str = "doc_id") -> DataFrame:
     """Replicate documents so that sources take shares in proportion to ``weights``.
 
     ``weights`` maps a source to its weight; others, and all if it is None,
     weigh 1.  The expected number of result rows is ``size`` times the input.
     A document's count comes from a Poisson distribution whose mean is the
-    repetition rate of its source, at a draw fixed by (seed, id).  A source too
-    small for its weight repeats each document ``max_mean`` times on average.
+    repetition rate of its source, at draws fixed by (seed, id).  However small
+    a source is, it is repeated until it has its share, unless ``max_mean``
+    limits the rate.
 
     The result has the columns of ``docs`` and ``copy`` (from 0) and is
     shuffled globally: each copy goes to the place that its own hash names.
@@ -57,12 +71,14 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, size:
         counts = counts.withColumn("_source", F.col("_source").cast("string")).join(given, "_source", "left")
         weight = F.coalesce("_weight", F.lit(1.0))
     sources = store(counts.select("_source", "_rows", weight.alias("_weight")), "source-rates")
-    total = sources.agg(F.sum("_rows").alias("rows"), F.sum("_weight").alias("weight")).first()
-    share = F.lit(size * (total.rows or 0) / (total.weight or 1.0))
-    rates = sources.select("_source", F.least(share * F.col("_weight") / F.col("_rows"), F.lit(max_mean)).alias("_mean"))
-    draw = uniform_draw(F.lit(seed), id_col)
+    total = sources.agg(F.sum("_rows").alias("rows"), F.sum("_weight").alias("weight"),
+                        F.max(F.col("_weight") / F.col("_rows")).alias("rate")).first()
+    share = size * (total.rows or 0) / (total.weight or 1.0)
+    limit = math.inf if max_mean is None else max_mean
+    rates = sources.select("_source", F.least(F.lit(share) * F.col("_weight") / F.col("_rows"), F.lit(limit)).alias("_mean"))
+    largest = min(share * (total.rate or 0.0), limit)
     return (docs.join(rates, docs[source_col].cast("string").eqNullSafe(rates["_source"].cast("string")))
-            .withColumn("_copies", poisson_count(F.col("_mean"), draw, max_mean))
+            .withColumn("_copies", repetitions(F.col("_mean"), largest, F.lit(seed), id_col))
             .filter("_copies > 0")
             .withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("_copies") - 1)))
             .withColumn("_place", F.xxhash64(F.lit(seed), F.lit("place"), id_col, "copy"))

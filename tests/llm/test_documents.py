@@ -254,3 +254,12 @@ def test_benchmark_items_with_changed_words_are_found(spark):
     found = decontamination.find_benchmark_leaks(table(spark, [(d, " ".join(w)) for d, w in texts.items()]), bench).collect()
     assert {(r.doc_id, r.item_id) for r in found} == want and len(want) > 400
     assert all(abs(r.start_word - 20) <= 1 for r in found)
+
+
+def test_small_sources_get_their_whole_share(spark):
+    sources = {i: "tiny" if i < 4 else "small" if i < 40 else "big" for i in range(9000)}
+    docs = table(spark, [(i, "t") for i in sources], sources)
+    got = Counter(r.source for r in mixing.mix_sources(docs).collect())
+    assert all(abs(got[source] / 3000 - 1) < 0.1 for source in ("tiny", "small", "big"))
+    capped = Counter(r.source for r in mixing.mix_sources(docs, max_mean=16.0).collect())
+    assert capped["tiny"] < 120 and capped["small"] < 800
