@@ -1,7 +1,7 @@
 """The operators applied to the tables of a corpus folder.
 
-Every job takes (spark, folder); the folder holds ``documents``, ``benchmark``
-and ``embeddings`` as Parquet.
+Every job takes (spark, folder); the folder holds ``documents``, ``benchmark``,
+``embeddings`` and ``pages`` as Parquet.
 """
 
 from __future__ import annotations
@@ -10,7 +10,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from abunda.llm import (decontamination, language, line_runs, mixing, near_copies, personal_data,
-                        repeated_passages, secret_scan, sharding, vector_search)
+                        repeated_passages, resampling, secret_scan, sharding, vector_search,
+                        web_archive)
+from abunda.session import scratch_path
 from abunda.sources.tables import read_table
 
 
@@ -95,3 +97,16 @@ def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     vectors = embeddings.filter(F.col("embedding").isNotNull() & finite).select(
         "vec_id", F.transform("embedding", lambda x: F.floor(value(x) * 64)).alias("vector"))
     return vector_search.nearest_by_product(vectors, vectors.filter("vec_id % 20 = 0"))
+
+
+def target_resampled(spark: SparkSession, folder: str) -> DataFrame:
+    """A tenth of the documents, drawn by how much their words resemble the benchmark's."""
+    return resampling.resample_toward(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page written to web archives, then looked up by its URL and read back."""
+    pages, root = read_table(spark, folder, "pages"), scratch_path(spark, "web-archive")
+    web_archive.write_archives(pages, root)
+    return web_archive.read_captures(spark, root, pages.select("url")).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
