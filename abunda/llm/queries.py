@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from abunda.llm import (decontamination, language, line_runs, mixing, near_copies, personal_data,
-                        repeated_passages, resampling, secret_scan, sharding, vector_search,
+from abunda.llm import (decontamination, hard_negatives, language, line_runs, mixing, near_copies,
+                        personal_data, repeated_passages, resampling, secret_scan, sharding, vector_search,
                         web_archive)
 from abunda.session import scratch_path
 from abunda.sources.tables import read_table
@@ -89,13 +89,16 @@ def repeated_passages_removed(spark: SparkSession, folder: str) -> DataFrame:
         "doc_id", "n_words", "n_removed", _digest(F.col("kept_text")).alias("kept_sha256"))
 
 
+def _whole_vectors(embeddings: DataFrame, scale: int) -> DataFrame:
+    """Embeddings of finite components only, scaled and rounded down to whole numbers."""
+    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x.cast("double")) == float("inf")))
+    return embeddings.filter(F.col("embedding").isNotNull() & finite).select(
+        "vec_id", "label", F.transform("embedding", lambda x: F.floor(x.cast("double") * scale)).alias("vector"))
+
+
 def nearest_embeddings(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 embeddings of largest inner product with every twentieth one."""
-    embeddings = read_table(spark, folder, "embeddings")
-    value = lambda x: x.cast("double")
-    finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(value(x)) == float("inf")))
-    vectors = embeddings.filter(F.col("embedding").isNotNull() & finite).select(
-        "vec_id", F.transform("embedding", lambda x: F.floor(value(x) * 64)).alias("vector"))
+    vectors = _whole_vectors(read_table(spark, folder, "embeddings"), 64)
     return vector_search.nearest_by_product(vectors, vectors.filter("vec_id % 20 = 0"))
 
 
@@ -110,3 +113,14 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     web_archive.write_archives(pages, root)
     return web_archive.read_captures(spark, root, pages.select("url")).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def hard_negative_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Embeddings of other labels that score 30 to 90 percent of an anchor's best of its own.
+
+    Every seventh label is off by one, as labels of a crude classifier may be.
+    """
+    vectors = _whole_vectors(read_table(spark, folder, "embeddings"), 256)
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = vectors.withColumn("label", noisy)
+    return hard_negatives.mine_hard_negatives(vectors, vectors.filter("vec_id % 100 = 0"))
