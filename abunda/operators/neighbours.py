@@ -1,11 +1,12 @@
 """Nearest-neighbour search over feature arrays, exact and approximate.
 
-Exact search is quadratic in the group size, so it is cut into blocks:
-every query row is sent to each candidate block of its group and every
-candidate row to each query block, the pairs meet in one cogrouped
-(query block, candidate block) cell, and NumPy keeps the local top k of each
-query there.  No cell holds more than ``block_rows`` queries and candidates,
-however the rows are skewed across groups, and only k rows per query and
+Exact search (``nearest_neighbours``) rules out whole clusters by distance
+bounds.  Candidates are grouped around sampled centres, and each cluster knows
+its radius.  A query first meets its nearest cluster; the k-th distance found
+there is its reach.  By the triangle inequality a cluster whose centre lies
+farther away than reach plus radius holds no neighbour, so the query is never
+sent there.  Rows meet in cogrouped cells of at most ``block_rows`` queries and
+candidates, however skewed the clusters are, and only k rows per query and
 cell leave it.  A final window per query merges the cells: ordered by
 (distance to 9 decimals, candidate id), so ties resolve the same way in
 every run.
@@ -25,8 +26,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from abunda.functions import hash_draw
+from abunda.session import store
+
 _SEP = "\u001f"
-CHUNK = 128
+#: At most so many numbers are held at once when distances are taken by differences.
+CELL_NUMBERS = 8_000_000
+MOST_CENTRES = 256
 # Distances equal to this many decimals are ties, resolved by candidate id,
 # so that rounding noise of the float arithmetic cannot reorder true ties.
 TIE_DIGITS = 9
@@ -36,51 +42,122 @@ def _group_key(by):
     return F.concat_ws(_SEP, *[F.col(c).cast("string") for c in by]) if by else F.lit("")
 
 
-def _pair_distances(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
-    """Exact distance matrix between rows of q and c, computed by differences."""
-    out = np.empty((q.shape[0], c.shape[0]))
-    for i in range(0, q.shape[0], CHUNK):
-        diff = q[i:i + CHUNK, None, :] - c[None, :, :]
-        if metric == "manhattan":
-            out[i:i + CHUNK] = np.abs(diff).sum(axis=2)
-        else:
-            out[i:i + CHUNK] = np.sqrt(np.einsum("ijk,ijk->ij", diff, diff))
+def _exact_distances(q: np.ndarray, c: np.ndarray, metric: str) -> np.ndarray:
+    """Distances between the rows of q and c at the same places, by differences."""
+    out = np.empty(len(q))
+    step = max(1, CELL_NUMBERS // max(1, q.shape[1]))
+    for i in range(0, len(q), step):
+        diff = q[i:i + step] - c[i:i + step]
+        out[i:i + step] = np.abs(diff).sum(axis=1) if metric == "manhattan" else np.sqrt(np.einsum("ij,ij->i", diff, diff))
     return out
 
 
+def _rough_distances(q: np.ndarray, c: np.ndarray, metric: str) -> tuple[np.ndarray, np.ndarray]:
+    """All distances between rows of q and c, and each query's largest error.
+
+    Euclidean distances come from one matrix product, whose rounding errors weigh
+    most for near rows; others are exact.
+    """
+    if metric == "manhattan":
+        step = max(1, CELL_NUMBERS // max(1, c.size))
+        return np.concatenate([np.abs(q[i:i + step, None, :] - c[None, :, :]).sum(axis=2) for i in range(0, len(q), step)]), np.zeros(len(q))
+    lengths = (q * q).sum(axis=1), (c * c).sum(axis=1)
+    squares = lengths[0][:, None] + lengths[1] - 2 * q @ c.T
+    return np.sqrt(np.maximum(squares, 0)), 1e-7 * np.sqrt(lengths[0] + lengths[1].max(initial=0))
+
+
 def _local_topk(k: int, metric: str, exclude_self: bool, carry: list[str]):
     def run(key, qs: pd.DataFrame, cs: pd.DataFrame) -> pd.DataFrame:
-        cols = {"_g": [], "qid": [], "cid": [], "distance": []}
-        for c in carry:
-            cols[c] = []
+        """The k nearest of a cell: rough distances give a short list, exact ones its order."""
         if len(qs) == 0 or len(cs) == 0:
-            return pd.DataFrame(cols)
-        q = np.stack(qs["features"].to_numpy()).astype(float)
-        c = np.stack(cs["features"].to_numpy()).astype(float)
-        cid = cs["cid"].to_numpy().astype(str)
-        qid = qs["qid"].to_numpy().astype(str)
-        dist = _pair_distances(q, c, metric)
+            return pd.DataFrame({c: [] for c in ("_g", "qid", "cid", "distance", *carry)})
+        q, c = (np.stack(x["features"].to_numpy()).astype(float) for x in (qs, cs))
+        qid, cid = qs["qid"].to_numpy().astype(str), cs["cid"].to_numpy().astype(str)
+        rough, error = _rough_distances(q, c, metric)
         if exclude_self:
-            dist[qid[:, None] == cid[None, :]] = np.inf
+            rough[qid[:, None] == cid] = np.inf
         kk = min(k, len(cs))
-        for i in range(len(qs)):
-            order = np.lexsort((cid, np.round(dist[i], TIE_DIGITS)))[:kk]
-            order = order[np.isfinite(dist[i][order])]
-            cols["_g"].extend([key[0]] * len(order))
-            cols["qid"].extend([qid[i]] * len(order))
-            cols["cid"].extend(cid[order].tolist())
-            cols["distance"].extend(dist[i][order].tolist())
-            for cc in carry:
-                cols[cc].extend(cs[cc].to_numpy()[order].tolist())
-        return pd.DataFrame(cols)
+        limit = np.partition(rough, kk - 1, axis=1)[:, kk - 1] + 2 * error + 10.0 ** -TIE_DIGITS
+        at, near = np.nonzero((rough <= limit[:, None]) & np.isfinite(rough))
+        distance = np.concatenate([_exact_distances(q[at[i:i + 10000]], c[near[i:i + 10000]], metric)
+                                   for i in range(0, len(at), 10000)] or [np.empty(0)])
+        order = np.lexsort((cid[near], np.round(distance, TIE_DIGITS), at))
+        at, near, distance = at[order], near[order], distance[order]
+        first = np.arange(len(at)) - np.searchsorted(at, at) < k
+        at, near = at[first], near[first]
+        return pd.DataFrame({"_g": key[0], "qid": qid[at], "cid": cid[near], "distance": distance[first],
+                             **{name: cs[name].to_numpy()[near] for name in carry}})
     return run
 
 
-def _blocks(df: DataFrame, block_rows: int) -> DataFrame:
-    """(_g, _nb): number of blocks of each group, a row per group."""
-    return (df.groupBy("_g").agg(F.count(F.lit(1)).alias("_n"))
-            .select("_g", F.greatest(F.lit(1), F.ceil(F.col("_n") / F.lit(block_rows)))
-                    .cast("int").alias("_nb")))
+class _Clusters:
+    """Sampled centres per group, with the count and radius of their clusters.
+
+    There are at most ``MOST_CENTRES`` centres a group, whatever its size, so they
+    fit into every task.
+    """
+
+    def __init__(self, candidates: DataFrame, metric: str, cluster_rows: int):
+        self.metric, self.centres = metric, {}
+        sizes = {r["_g"]: r["count"] for r in candidates.groupBy("_g").count().collect()}
+        wanted = {g: min(MOST_CENTRES, math.ceil(n / cluster_rows)) for g, n in sizes.items()}
+        draw = hash_draw(0, "centre", "cid")
+        for g in [g for g, m in wanted.items() if m > 1]:
+            some = candidates.where((F.col("_g") == g) & (draw < 4 * wanted[g] / sizes[g])).select(draw.alias("d"), "features")
+            rows = [r["features"] for r in some.orderBy("d").limit(wanted[g]).collect()]
+            if rows:
+                self.centres[g] = np.unique(np.array(rows, float), axis=0)
+        self.counts, self.members = [], {}
+
+    def gather(self, candidates: DataFrame) -> DataFrame:
+        """The candidates with their clusters (``_cl``), stored; notes each cluster's count and radius."""
+        kinds = ", ".join(f"`{c}` {t}" for c, t in candidates.dtypes)
+        rows = store(candidates.mapInPandas(self._join, f"{kinds}, _cl int, _away double"), "clustered-candidates")
+        for r in rows.groupBy("_g", "_cl").agg(F.count("*").alias("n"), F.max("_away").alias("r")).collect():
+            self.counts.append((r["_g"], r["_cl"], r["n"]))
+            self.members.setdefault(r["_g"], {})[r["_cl"]] = r["r"]
+        return rows
+
+    def _join(self, batches):
+        """Add each candidate's nearest centre and its distance from it."""
+        for batch in batches:
+            batch = batch.assign(_cl=0, _away=0.0)
+            for g, rows in batch.groupby("_g"):
+                if g in self.centres:
+                    x, centres = np.stack(rows["features"].to_numpy()).astype(float), self.centres[g]
+                    nearest = _rough_distances(x, centres, self.metric)[0].argmin(axis=1)
+                    batch.loc[rows.index, "_cl"] = nearest
+                    batch.loc[rows.index, "_away"] = _exact_distances(x, centres[nearest], self.metric)
+            yield batch
+
+    def route(self, first: bool):
+        """Add the clusters that a query visits: the nearest one first, then those in reach."""
+        def of(batches):
+            for batch in batches:
+                targets = pd.Series([[] for _ in range(len(batch))], index=batch.index, dtype=object)
+                for g, rows in batch.groupby("_g"):
+                    numbers = np.array(sorted(self.members.get(g, {})), int)
+                    if len(numbers) < 2:
+                        targets[rows.index] = [numbers.tolist() if first else []] * len(rows)
+                        continue
+                    x = np.stack(rows["features"].to_numpy()).astype(float)
+                    away, error = _rough_distances(x, self.centres[g][numbers], self.metric)
+                    home = away.argmin(axis=1)
+                    if first:
+                        targets[rows.index] = [[int(numbers[h])] for h in home]
+                        continue
+                    radii = np.array([self.members[g][n] for n in numbers])
+                    near = in_reach(away - error[:, None], radii, rows["_reach"].to_numpy())
+                    near[np.arange(len(rows)), home] = False
+                    targets[rows.index] = [numbers[n].tolist() for n in near]
+                yield batch.assign(_cl=targets)
+        return of
+
+
+def in_reach(away: np.ndarray, radii: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """Which clusters may hold a row within ``reach`` of each query, given the
+    distances ``away`` of their centres."""
+    return away - radii <= reach[:, None] + 1e-8 * (1 + np.abs(away))
 
 
 def _topk_cells(queries: DataFrame, candidates: DataFrame, k: int, metric: str,
@@ -104,39 +181,50 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int,
                        by=("dataset",), query_id: str = "sample_id",
                        candidate_id: str = "sample_id", features: str = "features",
                        metric: str = "euclidean", exclude_self: bool = False,
-                       carry=(), block_rows: int = 1024) -> DataFrame:
+                       carry=(), block_rows: int = 1024, cluster_rows: int = 8192) -> DataFrame:
     """The k nearest candidates of every query row within its group, exactly.
 
     Returns (by..., qid, cid, rank 1..k, distance, carry...) where ``carry``
     are candidate columns passed along (such as the label).  Ties in
     distance go to the smaller candidate id.  ``exclude_self`` skips the
-    candidate with the query's own id.
+    candidate with the query's own id.  A group of up to ``cluster_rows``
+    candidates is one cluster, searched whole.
     """
-    by = list(by)
-    carry = list(carry)
+    by, carry = list(by), list(carry)
     carry_types = dict(candidates.dtypes)
     q = queries.select(*by, _group_key(by).alias("_g"),
                        F.col(query_id).cast("string").alias("qid"),
                        F.col(features).alias("features"))
-    c = candidates.select(*by, _group_key(by).alias("_g"),
-                          F.col(candidate_id).cast("string").alias("cid"),
+    c = candidates.select(_group_key(by).alias("_g"), F.col(candidate_id).cast("string").alias("cid"),
                           F.col(features).alias("features"), *carry)
-    qb = _blocks(q, block_rows).withColumnRenamed("_nb", "_qn")
-    cb = _blocks(c, block_rows).withColumnRenamed("_nb", "_cn")
-    nb = qb.join(cb, "_g")
-    q_rep = (q.join(nb, "_g")
-             .withColumn("_qb", F.pmod(F.xxhash64("qid"), F.col("_qn")))
-             .withColumn("_cb", F.explode(F.sequence(F.lit(0), F.col("_cn") - 1)))
-             .withColumn("_cell", F.col("_qb") * F.col("_cn") + F.col("_cb"))
-             .select("_g", "_cell", "qid", "features"))
-    c_rep = (c.join(nb, "_g")
-             .withColumn("_cb", F.pmod(F.xxhash64("cid"), F.col("_cn")))
-             .withColumn("_qb", F.explode(F.sequence(F.lit(0), F.col("_qn") - 1)))
-             .withColumn("_cell", F.col("_qb") * F.col("_cn") + F.col("_cb"))
-             .select("_g", "_cell", "cid", "features", *carry))
-    cells = _topk_cells(q_rep, c_rep, k, metric, exclude_self, carry, carry_types)
+    clusters = _Clusters(c, metric, cluster_rows)
+    clustered = clusters.gather(c)
+    spark = queries.sparkSession
+    blocks = spark.createDataFrame([(g, c, math.ceil(n / block_rows)) for g, c, n in clusters.counts], "_g string, _cl int, _cn int")
+    query_blocks = max(1, math.ceil(q.count() / block_rows))
+    asked = store(q.select("_g", "qid", "features", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).alias("_qb"),
+                           F.lit(math.inf).alias("_reach")), "queries")
+    kinds = ", ".join(f"`{c}` {t}" for c, t in asked.dtypes)
+
+    def visit(rows: DataFrame, first: bool) -> DataFrame:
+        routed = store(rows.mapInPandas(clusters.route(first), f"{kinds}, _cl array<int>").withColumn("_cl", F.explode("_cl")), "routed")
+        cell = F.concat_ws(":", "_cl", "_b", "_qb").alias("_cell")
+        left = (routed.join(blocks, ["_g", "_cl"]).withColumn("_b", F.explode(F.sequence(F.lit(0), F.col("_cn") - 1)))
+                .select("_g", cell, "qid", "features"))
+        visits = routed.select("_g", "_cl", "_qb").distinct()
+        right = (clustered.join(blocks, ["_g", "_cl"]).withColumn("_b", F.pmod(F.xxhash64("cid"), F.col("_cn")))
+                 .join(visits, ["_g", "_cl"]).select("_g", cell, "cid", "features", *carry))
+        return _topk_cells(left, right, k, metric, exclude_self, carry, carry_types)
+
+    found = visit(asked, True)
+    if clusters.centres:
+        found = store(found, "near-neighbours")
+        reach = (_best_k(found, k).where(F.col("rank") == k)
+                 .select("_g", "qid", F.col("distance").alias("_kth")))
+        again = asked.join(reach, ["_g", "qid"], "left").withColumn("_reach", F.coalesce("_kth", "_reach")).drop("_kth")
+        found = found.unionByName(visit(again.select(asked.columns), False))
     keys = q.select("_g", *by).distinct()
-    return (_best_k(cells, k).join(keys, "_g")
+    return (_best_k(found, k).join(keys, "_g")
             .select(*by, "qid", "cid", F.col("rank").cast("int"), "distance", *carry))
 
 
@@ -167,8 +255,9 @@ def approx_neighbours(queries: DataFrame, candidates: DataFrame, k: int, by=("da
                       seed: int = 42) -> DataFrame:
     """Approximate k nearest neighbours by an inverted-file search.
 
-    Candidates are clustered by MLlib k-means (about ``cluster_rows`` rows a
-    cluster, fitted per group); a query is compared with the members of its
+    Candidates are clustered by MLlib k-means, fitted per group, with about
+    ``cluster_rows`` rows a cluster but never more than 1,024 clusters, so that
+    the centres stay small; a query is compared with the members of its
     ``probes`` nearest centres only.  Listed distances are exact; recall
     grows with ``probes``.
     """
@@ -187,7 +276,7 @@ def approx_neighbours(queries: DataFrame, candidates: DataFrame, k: int, by=("da
     for g in groups:
         cg = c.where(F.col("_g") == g)
         n = cg.count()
-        n_clusters = max(2, min(n, math.ceil(n / cluster_rows)))
+        n_clusters = max(2, min(n, MOST_CENTRES * 4, math.ceil(n / cluster_rows)))
         km = KMeans(k=n_clusters, seed=seed, featuresCol="_v", predictionCol="_cl",
                     maxIter=20).fit(cg.withColumn("_v", array_to_vector("features")))
         centres = np.array([np.asarray(v) for v in km.clusterCenters()])

@@ -112,3 +112,34 @@ def test_smote_needs_enough_minority_rows(spark):
     df = df.withColumn("healthy", F.when(F.col("sample_id") < "s003", 1).otherwise(0))
     with pytest.raises(ValueError):
         smote(df)
+
+
+@pytest.mark.parametrize("metric", ["euclidean", "manhattan"])
+@pytest.mark.parametrize("width", [2, 1500])
+def test_pruned_search_equals_all_distances(spark, metric, width):
+    """Ties, a third of equal rows and groups of unlike size; wide rows take no more than short lists."""
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(400, width)), 1) + 50 * rng.integers(0, 6, 400)[:, None]
+    x[::3] = x[0]
+    group = np.where(np.arange(400) < 330, "big", "small")
+    rows = [(str(group[i]), f"s{i:03}", x[i].tolist(), i) for i in range(400)]
+    df = spark.createDataFrame(rows, "dataset string, sample_id string, features array<double>, tag int")
+    found = nb.nearest_neighbours(df, df, 4, metric=metric, exclude_self=True, carry=["tag"], block_rows=32, cluster_rows=40).collect()
+    got = {(r.qid, r.rank): (r.cid, r.tag) for r in found}
+    power = 1 if metric == "manhattan" else 2
+    want = {}
+    for i in range(400):
+        d = np.round((np.abs(x - x[i]) ** power).sum(axis=1) ** (1 / power), 9)
+        order = [j for j in np.lexsort((np.arange(400), d)) if group[j] == group[i] and j != i][:4]
+        want |= {(f"s{i:03}", rank): (f"s{j:03}", j) for rank, j in enumerate(order, 1)}
+    assert got == want
+
+
+def test_far_clusters_are_ruled_out():
+    rng = np.random.default_rng(9)
+    centres = 100.0 * np.arange(5)[:, None] * np.ones(3)
+    rows = np.concatenate([c + rng.normal(size=(50, 3)) for c in centres])
+    away = np.linalg.norm(rows[:, None] - centres, axis=2)
+    radii = np.array([away[i * 50:(i + 1) * 50, i].max() for i in range(5)])
+    visited = nb.in_reach(away, radii, np.full(250, 2.0))
+    assert visited.sum() == 250 and nb.in_reach(away, radii, np.full(250, np.inf)).all()
