@@ -24,6 +24,7 @@ from abunda.operators import profiles as pr
 from abunda.operators import sampling as sa
 from abunda.operators import taxa as tx
 from abunda.operators.oversample import smote as smote_rows
+from abunda.operators.svc_search import search_linear_svc
 from abunda.plans import datasets as ds
 from abunda.plans import suite
 from abunda.session import cut_lineage, scratch_path, store
@@ -495,6 +496,19 @@ def tune_boosted(spark: SparkSession, root: str, grid: dict[str, list] | None =
     return mo.tune(_model_input(spark, root), mo.boosted_fit_score, grid or mo.BOOSTED_GRID)[0]
 
 
+def tune_linear_svc(spark: SparkSession, root: str, dataset: str = MODEL_DATASET) -> DataFrame:
+    """Every penalty and strength of the linear SVC by five-fold accuracy; the
+    best fit on all training rows is saved and its parameters are logged."""
+    train = _model_input(spark, root, dataset).where(F.col("split") == "train").withColumn("dataset", F.lit(dataset))
+    folds = sa.stratified_folds(train.select("dataset", "sample_id", "healthy")).select("sample_id", "fold")
+    table, best = search_linear_svc(store(train.join(folds, "sample_id").select("features", "healthy", "fold"), "svc-folds"))
+    path = scratch_path(spark, "linear-svc")
+    spark.createDataFrame(list(enumerate(best["weights"])), "feature int, weight double").write.parquet(f"{path}/model")
+    params = [("search", dataset, "Linear_SVC", name, str(best[name])) for name in ("penalty", "c")]
+    rp.append_best_params(spark.createDataFrame(params, "run string, dataset string, model string, param string, value string"), f"{path}/best_params")
+    return table
+
+
 def _elastic_fit_score(rows: DataFrame, p: dict) -> DataFrame:
     return mo.fit_elastic_net(rows, p["C"], p["l1_ratio"])
 

@@ -12,8 +12,13 @@ from pyspark.sql import functions as F
 from abunda.operators import cohort as co
 from abunda.operators import features as fe
 from abunda.operators import metrics as me
+from abunda.operators import model_choice
+from abunda.operators import profiles as pr
+from abunda.operators.coabundance import taxon_network as link_taxa
 from abunda.operators.differential import differential_taxa as test_taxa
+from abunda.operators.diversity import diversity_by_rank as measure_diversity
 from abunda.operators.left_out import cross_study_scores
+from abunda.operators.meta_analysis import taxon_meta_analysis as combine_studies
 from abunda.operators.model_difference import model_differences
 from abunda.operators.variation import variation_by_factor as measure_variation
 from abunda.plans.datasets import StudyData
@@ -79,3 +84,30 @@ def export_summary_tables(spark: SparkSession, root: str) -> DataFrame:
         found = summaries.summary_cells(summaries.read_summary(spark, f"{out}/{name}", table.schema), name, order)
         cells = found if cells is None else cells.unionAll(found)
     return cells
+
+
+def diversity_by_rank(spark: SparkSession, root: str) -> DataFrame:
+    """Richness, diversity and dominant clade of every sample at every rank."""
+    return measure_diversity(pr.current_profiles(Study(spark, root).profile_counts))
+
+
+def taxon_meta_analysis(spark: SparkSession, root: str) -> DataFrame:
+    """Taxa that differ between healthy and other samples consistently across studies."""
+    data = _cohort_data(spark, root)
+    return combine_studies(data.cohort_rows(), data.cohort)
+
+
+def taxon_network(spark: SparkSession, root: str) -> DataFrame:
+    """Co-abundance of every pair of abundant taxa across the cohort."""
+    return link_taxa(_cohort_data(spark, root).cohort_rows())
+
+
+def validation_choice(spark: SparkSession, root: str) -> DataFrame:
+    """Cutoff and rank of each model chosen on validation rows, and its test result."""
+    return model_choice.validation_choice(Study(spark, root).model_predictions)
+
+
+def performance_by_group(spark: SparkSession, root: str) -> DataFrame:
+    """Test quality of every model by study, country, sex, age and known subjects."""
+    study = Study(spark, root)
+    return model_choice.performance_by_group(study.model_predictions, study.sample_meta)

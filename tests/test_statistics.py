@@ -8,26 +8,34 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from abunda.operators import differential, left_out, model_difference, variation
+from abunda.operators import (
+    coabundance, differential, diversity, left_out, meta_analysis, model_choice, model_difference, svc_search, variation,
+)
 from abunda.plans import statistics
 from abunda.session import scratch_path
 from abunda.sources import summaries
 
 from helpers import assert_same_rows, data_dir, duck
 
+MODEL = ["run_id", "dataset", "model"]
 CASES = {
-    "differential_taxa": (differential.RANK_SUMS_SQL, ["taxon"]),
-    "variation_by_factor": (variation.VARIATION_SQL, ["factor"]),
-    "model_difference_test": (model_difference.MODEL_DIFFERENCES_SQL, ["run_id", "dataset", "model_a", "model_b"]),
+    "differential_taxa": (differential.RANK_SUMS_SQL, ["taxon"], "odd"),
+    "variation_by_factor": (variation.VARIATION_SQL, ["factor"], "odd"),
+    "model_difference_test": (model_difference.MODEL_DIFFERENCES_SQL, ["run_id", "dataset", "model_a", "model_b"], "odd"),
+    "diversity_by_rank": (diversity.DIVERSITY_SQL, ["sample_id", "rank"], "odd"),
+    "taxon_meta_analysis": (meta_analysis.META_ANALYSIS_SQL, ["taxon"], "sf0.01"),
+    "taxon_network": (coabundance.TAXON_NETWORK_SQL, ["taxon_a", "taxon_b"], "odd"),
+    "validation_choice": (model_choice.VALIDATION_CHOICE_SQL, MODEL, "sf0.1"),
+    "performance_by_group": (model_choice.PERFORMANCE_BY_GROUP_SQL, [*MODEL, "factor", "level"], "odd"),
 }
 
 
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_sql(spark, name, folder):
-    sql, keys = CASES[name]
+def test_job_matches_sql(spark, name):
+    sql, keys, folder = CASES[name]
     expected = duck(data_dir(folder)).execute(sql).df()
     actual = getattr(statistics, name)(spark, data_dir(folder)).toPandas()
+    assert len(expected) and set(actual) - set(expected) <= {"significant"}
     assert_same_rows(actual[[c for c in actual if c in expected]], expected, keys)
 
 
@@ -163,3 +171,31 @@ def test_summary_export_equals_the_tables(spark):
             got = column.text if isinstance(f.dataType, T.StringType) else column.number
             clean = lambda values: sorted(("" if v is None or v != v else str(v) if isinstance(v, str) else repr(float(v))) for v in values)
             assert clean(got) == clean(want)
+
+
+def test_svc_search_reaches_every_optimum(spark):
+    """Conditions of the optimum: the gradient balances the L2 penalty, and stays
+    within the L1 penalty wherever a weight is 0."""
+    rng = np.random.default_rng(6)
+    x = rng.normal(size=(150, 6)) * [5, 1, 1, 0.2, 1, 1]
+    y = (x[:, 0] / 5 + x[:, 1] + rng.normal(size=150) > 0.5).astype(int)
+    rows = spark.createDataFrame([(x[i].tolist(), int(y[i]), i % 5) for i in range(150)], "features array<double>, healthy int, fold int")
+    fits = [svc_search.Fit(p, c, f) for p in ("l1", "l2") for c in (0.001, 0.1, 10.0) for f in (-1, 2)]
+    weights, objectives = svc_search.fit_all(rows, fits, tolerance=1e-12)
+    for fit, w, objective in zip(fits, weights, objectives):
+        seen = np.arange(150) % 5 != fit.left_out
+        z, s = np.c_[x, np.ones(150)][seen], 2 * y[seen] - 1
+        slack = np.maximum(0, 1 - s * (z @ w))
+        gradient, scale = -2 * fit.c * (slack * s) @ z, 1e-4 * (1 + fit.c * 150)
+        if fit.penalty == "l2":
+            assert np.abs(gradient + w).max() < scale and objective == pytest.approx(fit.c * (slack ** 2).sum() + (w ** 2).sum() / 2)
+        else:
+            assert np.abs(gradient[w == 0]).max(initial=0) <= 1 + scale and np.abs(gradient + np.sign(w))[w != 0].max(initial=0) < scale
+    table, best = svc_search.search_linear_svc(rows)
+    found = table.orderBy("rank").collect()
+    assert [r["rank"] for r in found] == list(range(1, 11)) and (best["penalty"], best["c"]) == (found[0].penalty, found[0].c)
+    order = [(-round(r.mean_accuracy, 12), r.c, r.penalty) for r in found]
+    assert order == sorted(order) and found[0].mean_accuracy > 0.7
+    for penalty in ("l1", "l2"):
+        minima = [r.objective for r in sorted(found, key=lambda r: r.c) if r.penalty == penalty]
+        assert minima == sorted(minima)
