@@ -192,18 +192,17 @@ def nearest_neighbours(queries: DataFrame, candidates: DataFrame, k: int,
     """
     by, carry = list(by), list(carry)
     carry_types = dict(candidates.dtypes)
-    q = queries.select(*by, _group_key(by).alias("_g"),
-                       F.col(query_id).cast("string").alias("qid"),
-                       F.col(features).alias("features"))
-    c = candidates.select(_group_key(by).alias("_g"), F.col(candidate_id).cast("string").alias("cid"),
-                          F.col(features).alias("features"), *carry)
+    q = store(queries.select(*by, _group_key(by).alias("_g"), F.col(query_id).cast("string").alias("qid"),
+                             F.col(features).alias("features")), "queries")
+    c = store(candidates.select(_group_key(by).alias("_g"), F.col(candidate_id).cast("string").alias("cid"),
+                                F.col(features).alias("features"), *carry), "candidates")
     clusters = _Clusters(c, metric, cluster_rows)
     clustered = clusters.gather(c)
     spark = queries.sparkSession
     blocks = spark.createDataFrame([(g, c, math.ceil(n / block_rows)) for g, c, n in clusters.counts], "_g string, _cl int, _cn int")
     query_blocks = max(1, math.ceil(q.count() / block_rows))
-    asked = store(q.select("_g", "qid", "features", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).alias("_qb"),
-                           F.lit(math.inf).alias("_reach")), "queries")
+    asked = q.select("_g", "qid", "features", F.pmod(F.xxhash64("qid"), F.lit(query_blocks)).alias("_qb"),
+                     F.lit(math.inf).alias("_reach"))
     kinds = ", ".join(f"`{c}` {t}" for c, t in asked.dtypes)
 
     def visit(rows: DataFrame, first: bool) -> DataFrame:

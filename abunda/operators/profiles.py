@@ -39,13 +39,22 @@ def latest_release_rows(profile_counts: DataFrame) -> DataFrame:
 def _pair_state(rows: DataFrame) -> DataFrame:
     """Reduce rows to one per (sample_id, taxon, released_at): value range,
     null and value flags.  Exact copies agree on all of them, so they count
-    once without a separate distinct."""
+    once without a separate distinct.
+
+    The study travels as a number: Spark can only sort to find the largest of
+    texts, but hashes numbers.  ``_with_study`` turns it back into its name."""
     v = F.col("rel_abundance")
     return (rows.groupBy("sample_id", "taxon", "released_at")
             .agg(F.min(v).alias("_lo"), F.max(v).alias("rel_abundance"),
                  F.max(v.isNull()).alias("_any_null"),
                  (F.count(v) > 0).alias("_any_value"),
-                 F.max("study_name").alias("study_name")))
+                 F.max(F.xxhash64("study_name")).alias("_study")))
+
+
+def _with_study(rows: DataFrame, profile_counts: DataFrame) -> DataFrame:
+    """Add study_name from ``_study``; there is one row per study to look up."""
+    names = profile_counts.select("study_name").distinct()
+    return rows.join(names.withColumn("_study", F.xxhash64("study_name")), "_study")
 
 
 def _conflict(lo, hi, any_null, any_value):
@@ -65,7 +74,7 @@ def current_profiles(profile_counts: DataFrame) -> DataFrame:
     ok = (~_conflict(F.col("_lo"), F.col("rel_abundance"), F.col("_any_null"),
                      F.col("_any_value"))
           & _valid_value(F.col("rel_abundance")))
-    return pairs.where(ok).select(*PROFILE_COLUMNS)
+    return _with_study(pairs.where(ok), profile_counts).select(*PROFILE_COLUMNS)
 
 
 def profile_rejections(profile_counts: DataFrame, sample_meta: DataFrame) -> DataFrame:

@@ -62,8 +62,11 @@ class StudyData:
 
 
 def _balanced(name: str, rows: DataFrame, integer_from: int | None = None) -> list[DataFrame]:
-    """The three balancing settings of one family, as (dataset, ...) rows."""
-    rows = rows.withColumn("dataset", F.lit(name))
+    """The three balancing settings of one family, as (dataset, ...) rows.
+
+    The family's vectors are stored once; every setting reads them.
+    """
+    rows = cut_lineage(rows).withColumn("dataset", F.lit(name))
     plain = rows.withColumn("synthetic", F.lit(False))
     under = (sa.undersample(rows).withColumn("dataset", F.lit(name + "_undersampled"))
              .withColumn("synthetic", F.lit(False)))
@@ -119,30 +122,31 @@ def panel_datasets(data: StudyData):
             _names(spark, [f"50SPC{b}" for b in BALANCINGS], taxa))
 
 
+def panel_clr_plain(data: StudyData, names: DataFrame, size: int, eps: float = fe.PSEUDOCOUNT) -> DataFrame:
+    """'50SPC_CLR': CLR over every taxon of the cohort's profiles, then the
+    ``size`` panel taxa of ``names`` kept."""
+    clr = fe.clr_long(data.cohort_rows(), eps)
+    sample_zero = clr.groupBy("sample_id").agg(F.first("zero_clr").alias("_zero"))
+    samples = data.cohort.select("sample_id", "healthy").join(sample_zero, "sample_id", "left")
+    # absent panel taxa take the sample's zero_clr
+    whole = fe.dense_vectors(clr, names, samples, size, value="clr", fill=F.col("_zero")).drop("_zero")
+    return (whole.join(data.split().select("sample_id", "split"), "sample_id")
+            .withColumn("dataset", F.lit("50SPC_CLR"))
+            .withColumn("synthetic", F.lit(False)).select(*ROW_COLUMNS))
+
+
 def panel_clr_datasets(data: StudyData, eps: float = fe.PSEUDOCOUNT):
     """'50SPC_CLR*'.
 
-    Unbalanced: CLR over every taxon of the cohort's profiles, then the
-    panel taxa kept.  Balanced: CLR over the panel vector alone, then
-    undersampling or SMOTE on the transformed values.
+    Unbalanced: ``panel_clr_plain``.  Balanced: CLR over the panel vector alone,
+    then undersampling or SMOTE on the transformed values.
     """
     vectors, names = _panel_vectors(data)
-    split = data.split().select("sample_id", "split")
     spark = data.cohort.sparkSession
     taxa = [r.taxon for r in names.orderBy("idx").collect()]
-
-    clr = fe.clr_long(data.cohort_rows(), eps)
-    sample_zero = clr.groupBy("sample_id").agg(F.first("zero_clr").alias("_zero"))
-    samples = data.cohort.select("sample_id", "healthy").join(sample_zero, "sample_id", "left")
-    # absent panel taxa take the sample's zero_clr
-    whole = fe.dense_vectors(clr, names, samples, len(taxa),
-                             value="clr", fill=F.col("_zero")).drop("_zero")
-    plain = (whole.join(split, "sample_id")
-             .withColumn("dataset", F.lit("50SPC_CLR"))
-             .withColumn("synthetic", F.lit(False)).select(*ROW_COLUMNS))
-
-    panel_only = (vectors.withColumn("features", fe.clr_dense("features", eps))
-                  .join(split, "sample_id"))
+    plain = panel_clr_plain(data, names, len(taxa), eps)
+    panel_only = cut_lineage(vectors.withColumn("features", fe.clr_dense("features", eps))
+                             .join(data.split().select("sample_id", "split"), "sample_id"))
     under = (sa.undersample(panel_only).withColumn("dataset", F.lit("50SPC_CLR_undersampled"))
              .withColumn("synthetic", F.lit(False)).select(*ROW_COLUMNS))
     over = smote(panel_only.withColumn("dataset", F.lit("50SPC_CLR_smote"))).select(*ROW_COLUMNS)

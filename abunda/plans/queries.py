@@ -329,8 +329,9 @@ def stratified_folds(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _panel_clr_plain(spark, root) -> DataFrame:
-    rows, _ = ds.panel_clr_datasets(_data(_study(spark, root), panel=True))
-    return cut_lineage(rows.where(F.col("dataset") == "50SPC_CLR"))
+    data = _data(_study(spark, root), panel=True)
+    names = fe.index_taxa(fe.panel_profiles(data.current, data.cohort, data.panel))
+    return cut_lineage(ds.panel_clr_plain(data, names, names.count()))
 
 
 def smote(spark: SparkSession, root: str) -> DataFrame:
