@@ -58,5 +58,5 @@ def stream_health_scores(spark: SparkSession, root: str) -> DataFrame:
     samples = co.cohort_samples(study.sample_meta).select("sample_id").join(data.cohort, "sample_id", "left_anti")
     replay_deliveries(study.profile_counts, "loaded_at", f"{work}/deliveries")
     scores.score_deliveries(spark, f"{work}/deliveries/*", study.profile_counts.schema, store(samples, "unlabelled-samples"),
-                            f"{work}/classifier", f"{work}/table", f"{work}/checkpoint").awaitTermination()
+                            f"{work}/classifier", f"{work}/table", f"{work}/checkpoint", max_files=16).awaitTermination()
     return scores.read_scores(spark, f"{work}/table")
