@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -13,7 +12,6 @@ from pyspark.sql import functions as F
 
 from abunda.llm.words import Words
 
-LETTER = re.compile(r"[^\W\d_]")
 UNDETERMINED = "und"
 STEPS = 24
 CHUNK_CHARS = 1 << 20
@@ -49,6 +47,7 @@ class ByteNetwork:
     def __init__(self, labels: list[str], hidden: int = 12, seed: int = 1):
         rng = np.random.default_rng(seed)
         self.labels, self.hidden = labels, hidden
+        self.typical = 1.0  # median score of texts in these languages
         self.weights = {}
         for d in ("ahead", "back"):
             self.weights[f"{d}_in"] = rng.normal(0, 0.3, (256, 3 * hidden)).astype(np.float32)
@@ -132,15 +131,16 @@ class ByteNetwork:
 class PieceScores:
     """Scores of the pieces met so far in a task; a new one replaces that in its slot."""
 
-    SLOTS = 1 << 21
+    BYTES = 50_000_000
 
     def __init__(self, network: ByteNetwork):
         self.network, self.reader = network, Words()
-        self.keys = np.zeros(self.SLOTS, np.uint64)
-        self.scores = np.zeros((self.SLOTS, len(network.labels)), np.float32)
+        self.slots = self.BYTES // (8 + 4 * len(network.labels)) + 1
+        self.keys = np.zeros(self.slots, np.uint64)
+        self.scores = np.zeros((self.slots, len(network.labels)), np.float32)
 
     def of(self, pieces: Pieces) -> np.ndarray:
-        slots = (pieces.hashes % np.uint64(self.SLOTS)).astype(np.int64)
+        slots = (pieces.hashes % np.uint64(self.slots)).astype(np.int64)
         result = self.scores[slots]
         missing = np.flatnonzero(self.keys[slots] != pieces.hashes)
         hashes, first, which = np.unique(pieces.hashes[missing], return_index=True, return_inverse=True)
@@ -159,7 +159,7 @@ class PieceScores:
 def predict(known: PieceScores, texts: list[str | None]) -> tuple[list[str], np.ndarray]:
     """The label of each text, and its mean probability over all bytes."""
     label, score = [UNDETERMINED] * len(texts), np.zeros(len(texts))
-    readable = [i for i, text in enumerate(texts) if text and LETTER.search(text)]
+    readable = [i for i, text in enumerate(texts) if text and any(map(str.isalpha, text))]
     while readable:
         size, part = 0, []
         while readable and size < CHUNK_CHARS:
@@ -183,12 +183,24 @@ def _label_texts(network: ByteNetwork):
     return run
 
 
-def _keep_identified(network: ByteNetwork, text_col: str, min_score: float):
+def least_score(network: ByteNetwork, n_chars: np.ndarray, doubt: float = 2.5) -> np.ndarray:
+    """The score that texts of ``n_chars`` characters need to count as identified.
+
+    It lies halfway between that of a pure guess and that of typical texts, and
+    is lower for short texts, whose few words say little, by ``doubt`` over the
+    root of their length.
+    """
+    return (1 / len(network.labels) + network.typical) / 2 - doubt / np.sqrt(np.maximum(n_chars, 1))
+
+
+def _keep_identified(network: ByteNetwork, text_col: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = PieceScores(network)
         for batch in batches:
-            label, score = predict(known, batch.column(text_col).to_pylist())
-            yield batch.filter(pa.array((np.array(label) != UNDETERMINED) & (score >= min_score)))
+            texts = batch.column(text_col).to_pylist()
+            label, score = predict(known, texts)
+            enough = score >= least_score(network, np.array([len(text or "") for text in texts]))
+            yield batch.filter(pa.array((np.array(label) != UNDETERMINED) & enough))
     return run
 
 
@@ -211,7 +223,9 @@ def train_language_network(labelled: DataFrame, text_col: str = "text", lang_col
     owner = np.array([labels.index(row.lang) for row in sample])[pieces.text]
     most = np.bincount(owner).max()
     rows = np.concatenate([np.resize(np.flatnonzero(owner == i), most) for i in range(len(labels))])
-    return ByteNetwork(labels).fit(pieces.bytes_of(rows), owner[rows])
+    network = ByteNetwork(labels).fit(pieces.bytes_of(rows), owner[rows])
+    network.typical = float(np.median(predict(PieceScores(network), [row.text for row in sample])[1]))
+    return network
 
 
 def identify_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str = "doc_id",
@@ -231,13 +245,12 @@ def identify_languages(docs: DataFrame, network: ByteNetwork | None, id_col: str
     return texts.mapInPandas(_label_texts(network), f"doc_id {kind}, lang_pred string, score double")
 
 
-def keep_identified(docs: DataFrame, network: ByteNetwork | None, min_score: float = 0.3,
-                    text_col: str = "text") -> DataFrame:
+def keep_identified(docs: DataFrame, network: ByteNetwork | None, text_col: str = "text") -> DataFrame:
     """Rows of ``docs`` whose text is in a language that the network knows.
 
-    Texts without a letter go, and those whose best language has a probability
-    below ``min_score``.  Without a network, nothing is known and no row stays.
+    Texts without a letter go, and those whose best language is less probable than
+    ``least_score`` asks for, such as long texts in a language not learned.  Without a network, nothing is known and no row stays.
     """
     if network is None:
         return docs.limit(0)
-    return docs.mapInArrow(_keep_identified(network, text_col, min_score), docs.schema)
+    return docs.mapInArrow(_keep_identified(network, text_col), docs.schema)

@@ -20,10 +20,9 @@ def _folded(line: Column) -> Column:
 
 
 def line_hash(line: Column, min_chars: int) -> Column:
-    """128 bits of a line's key (stripped, A-Z lower-cased); null if the key is short."""
+    """128 bits, in hexadecimal, of a line's key (stripped, A-Z lower-cased); null if the key is short."""
     key = F.btrim(line, F.lit(BLANKS))
-    return F.when(F.length(key) >= min_chars, F.struct(
-        F.xxhash64(_folded(key)).alias("h1"), F.xxhash64(F.lit(1), _folded(key)).alias("h2")))
+    return F.when(F.length(key) >= min_chars, F.md5(_folded(key).cast("binary")))
 
 
 class LineRuns:
@@ -35,9 +34,9 @@ class LineRuns:
     so each row is rewritten a logarithmic number of times.
     """
 
-    SCHEMA = "h1 long, h2 long, n_docs long, keeper long"
+    SCHEMA = "line binary, n_docs long, keeper long"
 
-    def __init__(self, spark: SparkSession, fanout: int = 4):
+    def __init__(self, spark: SparkSession, fanout: int = 2):
         self.spark, self.fanout = spark, fanout
         self.levels: list[list[DataFrame]] = []
 
@@ -48,37 +47,39 @@ class LineRuns:
     def _write(self, rows: DataFrame, level: int) -> None:
         if len(self.levels) <= level:
             self.levels.append([])
-        self.levels[level].append(store(rows.sortWithinPartitions("h1", "h2"), f"line-run-{level}"))
+        self.levels[level].append(store(rows.sortWithinPartitions("line"), f"line-run-{level}"))
         if len(self.levels[level]) == self.fanout:
             full, self.levels[level] = self.levels[level], []
             self._write(merged(reduce(DataFrame.unionAll, full)), level + 1)
 
     def add(self, lines: DataFrame) -> None:
-        """Add a batch of (doc_id, h1, h2) rows, each line once per document.
+        """Add a batch of (doc_id, line) rows, each line once per document.
 
         Lines that no run holds yet are new: an anti join finds them, and the
         largest document of the batch becomes their keeper.  Batches come in
         descending order of document ids, so a keeper never changes.
         """
-        batch = lines.groupBy("h1", "h2").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
+        batch = lines.groupBy("line").agg(F.count("*").alias("n_docs"), F.max("doc_id").alias("keeper"))
         if self.levels:
             batch = store(batch, "line-batch")
-            new = batch.join(self.rows(), ["h1", "h2"], "left_anti")
-            known = batch.join(self.rows(), ["h1", "h2"], "left_semi").withColumn("keeper", F.lit(None).cast("long"))
+            new = batch.join(self.rows(), "line", "left_anti")
+            known = batch.join(self.rows(), "line", "left_semi").withColumn("keeper", F.lit(None).cast("long"))
             batch = new.unionAll(known)
         self._write(batch, 0)
 
 
 def merged(runs: DataFrame) -> DataFrame:
-    return runs.groupBy("h1", "h2").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
+    return runs.groupBy("line").agg(F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper"))
 
 
-def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 3,
+def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int | None = None,
                         id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Drop lines that ``min_docs`` or more documents share, save in the last of them.
 
     Lines are compared by their key: blanks stripped at both ends, A-Z in lower
-    case.  Lines whose key is shorter than ``min_chars`` always stay.
+    case.  Lines whose key is shorter than ``min_chars`` always stay.  Documents
+    enter the runs in ``batches``; by default three, and one more each time that
+    their number doubles beyond a million.
 
     The result has one row per row of ``docs``: ``doc_id``, ``n_lines``,
     ``n_dropped`` and ``kept_text``.  A null text counts as empty, which is one
@@ -87,24 +88,33 @@ def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5,
     """
     spark = docs.sparkSession
     texts = docs.select(F.col(id_col).alias("doc_id"), F.coalesce(text_col, F.lit("")).alias("text"))
-    hashes = F.array_distinct(F.filter(
-        F.transform(F.split("text", "\n"), lambda x: line_hash(x, min_chars)), lambda h: h.isNotNull()))
+    if batches is None:
+        batches = 3 + (docs.count() >> 20).bit_length()
+    hashes = F.transform(F.split("text", "\n"), lambda x: line_hash(x, min_chars))
     cuts = docs.approxQuantile(id_col, [i / batches for i in range(1, batches)], 0.01) if batches > 1 else []
     batch = sum(((F.col("doc_id") < cut).cast("int") for cut in cuts), F.lit(0))
-    lines = store(texts.filter("doc_id is not null").select("doc_id", F.inline(hashes))
-                  .withColumn("batch", batch), "line-hashes", "batch")
+    owned = texts.filter("doc_id is not null")
+    own_hashes = F.array_distinct(F.filter(hashes, lambda h: h.isNotNull()))
+    lines = store(owned.select("doc_id", F.explode(own_hashes).alias("line"))
+                  .select("doc_id", F.unhex("line").alias("line"), batch.alias("batch")), "line-hashes", "batch")
 
     runs = LineRuns(spark)
     for i in range(batches):
         runs.add(lines.filter(F.col("batch") == i).drop("batch"))
     repeated = store(merged(runs.rows()).filter(F.col("n_docs") >= min_docs), "repeated-lines")
 
-    drops = (lines.join(repeated, ["h1", "h2"]).filter("doc_id <> keeper")
-             .groupBy(F.col("doc_id").alias("of_doc")).agg(F.collect_set(F.struct("h1", "h2")).alias("drops")))
-    split = F.split("text", "\n")
-    kept = F.when(F.col("drops").isNull(), split).otherwise(
-        F.filter(split, lambda x: ~F.coalesce(F.array_contains("drops", line_hash(x, min_chars)), F.lit(False))))
-    return (texts.join(drops, F.col("doc_id") == F.col("of_doc"), "left")
-            .select("doc_id", F.size(split).cast("long").alias("n_lines"), kept.alias("kept"))
-            .select("doc_id", "n_lines", (F.col("n_lines") - F.size("kept")).alias("n_dropped"),
-                    F.array_join("kept", "\n").alias("kept_text")))
+    # Rows of one id may hold different texts, so places belong to an id and a text.
+    text_hash = F.xxhash64("text")
+    places = (owned.select("doc_id", text_hash.alias("of_text"), hashes.alias("hashes"))
+              .select("doc_id", "of_text", F.posexplode("hashes").alias("at", "line"))
+              .filter("line is not null").withColumn("line", F.unhex("line")))
+    drops = (places.join(repeated, "line").filter("doc_id <> keeper")
+             .groupBy(F.col("doc_id").alias("of_doc"), "of_text").agg(F.array_sort(F.collect_set("at")).alias("drops")))
+    split = (texts.join(drops, (F.col("doc_id") == F.col("of_doc")) & (text_hash == F.col("of_text")), "left")
+             .select("doc_id", F.split("text", "\n").alias("lines"), F.coalesce("drops", F.expr("cast(array() as array<int>)")).alias("drops")))
+    # What stays are the stretches between the dropped lines.
+    stretches = F.arrays_zip(F.concat(F.array(F.lit(-1)), "drops").alias("after"),
+                             F.concat("drops", F.array(F.size("lines"))).alias("before"))
+    kept = F.flatten(F.transform(stretches, lambda s: F.slice("lines", s["after"] + 2, s["before"] - s["after"] - 1)))
+    return split.select("doc_id", F.size("lines").cast("long").alias("n_lines"), F.size("drops").alias("n_dropped"),
+                        F.array_join(kept, "\n").alias("kept_text"))

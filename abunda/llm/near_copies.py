@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from bisect import bisect_left, bisect_right
 from collections import defaultdict
 from collections.abc import Iterator
 
@@ -17,6 +18,8 @@ from abunda.session import store
 SHINGLE_WORDS = 5
 BINS = 256
 BLOCK_ROWS = 256
+#: Shingles found more often in a text keep their places as bits.
+FREQUENT = 256
 
 
 def shingles(words: np.ndarray) -> np.ndarray:
@@ -48,6 +51,44 @@ def order_minhashes(items: np.ndarray, sketches: int, chosen: int) -> np.ndarray
     return sketch
 
 
+def _common_in_band(a: list[int], b: list[int], behind: int, ahead: int) -> int:
+    """Length of the longest common subsequence that matches item j of ``b`` only
+    with items j - ``behind`` to j + ``ahead`` of ``a``.
+
+    Bit i of ``row`` stands for item ``base`` + i of ``a`` and turns 0 once it is
+    matched.  Items that the band has left behind are counted and dropped, so
+    memory follows the length of the texts and the width of the band.
+    """
+    places = defaultdict(list)
+    for i, item in enumerate(a):
+        places[item].append(i)
+    frequent = {}
+    for item, found in places.items():
+        if len(found) > FREQUENT:
+            bits = np.zeros(found[-1] - found[0] + 1, np.uint8)
+            bits[np.array(found) - found[0]] = 1
+            frequent[item] = int.from_bytes(np.packbits(bits, bitorder="little").tobytes(), "little")
+    row, base, matched = -1, 0, 0
+    for j, item in enumerate(b):
+        found = places.get(item)
+        if found is None:
+            continue
+        low, high = max(0, j - behind), j + ahead
+        if low - base > behind + ahead:
+            matched += low - base - (row & ((1 << low - base) - 1)).bit_count()
+            row, base = row >> low - base, low
+        if item in frequent:
+            first = found[0] - base
+            hit = frequent[item] << first if first >= 0 else frequent[item] >> -first
+            hit = hit >> low - base << low - base & ((1 << high + 1 - base) - 1)
+        else:
+            hit = sum(1 << i - base for i in found[bisect_left(found, low):bisect_right(found, high)])
+        if hit:
+            met = row & hit
+            row = row + met | row - met
+    return matched + (~row).bit_count()
+
+
 def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     """Shingles matched in order, over all shingles of both texts; 0 if below ``threshold``.
 
@@ -62,7 +103,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     counts = [np.unique(x, return_counts=True)[1] for x in (a, b)]
     if np.minimum(counts[0][in_a], counts[1][in_b]).sum() < needed - 1e-9:
         return 0.0
-    n = min(len(a), len(b))
+    len_a, len_b, n = len(a), len(b), min(len(a), len(b))
     differs = np.flatnonzero(a[:n] != b[:n])
     head = int(differs[0]) if len(differs) else n
     a, b, n = a[head:], b[head:], n - head
@@ -71,19 +112,7 @@ def aligned_similarity(a: np.ndarray, b: np.ndarray, threshold: float) -> float:
     a, b = a[:len(a) - tail], b[:len(b) - tail]
     matched = head + tail
     if len(a) and len(b):
-        band = int(total - 2 * needed) + 1
-        places: dict[int, int] = defaultdict(int)
-        for i, item in enumerate(a.tolist()):
-            places[item] |= 1 << i
-        full = (1 << len(a)) - 1
-        row = full
-        for j, item in enumerate(b.tolist()):
-            low = max(0, j - band)
-            hit = places.get(item, 0) >> low << low & ((1 << (j + band + 1)) - 1)
-            if hit:
-                met = row & hit
-                row = (row + met | row - met) & full
-        matched += len(a) - row.bit_count()
+        matched += _common_in_band(a.tolist(), b.tolist(), int(len_b - needed) + 1, int(len_a - needed) + 1)
     similarity = matched / (total - matched)
     return similarity if similarity >= threshold - 1e-12 else 0.0
 

@@ -56,10 +56,15 @@ def known_secrets(text: Column) -> Column:
     return F.array_sort(F.concat(*found))
 
 
+def _neighbours(items: Column, join) -> Column:
+    """``join`` of every item and the next one; null after the last."""
+    return F.zip_with(items, F.slice(items, 2, F.greatest(F.size(items), F.lit(1))), join)
+
+
 def _transitions(samples: DataFrame) -> DataFrame:
     """Counts of character pairs in ``samples`` (label, token, weight)."""
-    pairs = F.transform(F.sequence(F.lit(1), F.length("token") - 1), lambda i: F.substring("token", i, F.lit(2)))
-    return (samples.filter(F.length("token") > 1).select("label", "weight", F.explode(pairs).alias("pair"))
+    pairs = _neighbours(F.split("token", ""), lambda x, y: F.concat(x, y))
+    return (samples.select("label", "weight", F.explode(pairs).alias("pair")).filter("pair is not null")
             .groupBy("label", "pair").agg(F.sum("weight").alias("count")))
 
 
@@ -67,20 +72,22 @@ def labelled_samples(docs: DataFrame, sample_docs: int, sample_chars: int) -> Da
     """Tokens labelled secret (values of known formats) or ordinary (other words).
 
     Secrets come from all documents; ordinary words from the first
-    ``sample_chars`` characters of the ``sample_docs`` documents whose text
-    has the smallest hash, with known secrets cut out.  Only words found more
-    than once count as ordinary, since an unknown secret seldom recurs.
+    ``sample_chars`` characters of up to ``sample_docs`` documents, those whose
+    text has the smallest hash in as many slots, with known secrets cut out.
+    Only words found more than once count as ordinary, since an unknown secret
+    seldom recurs.
     """
     secrets = docs.select(F.explode(known_secrets(F.col("text"))).alias("span"))
-    sample = (docs.select(F.xxhash64("text").alias("draw"), F.substring("text", 1, sample_chars).alias("text"))
-              .orderBy("draw").limit(sample_docs))
+    draw = F.xxhash64("text").alias("draw")
+    drawn = docs.select(draw).groupBy(F.pmod("draw", F.lit(sample_docs)).alias("slot")).agg(F.min("draw").alias("draw"))
+    sample = (docs.select(draw, F.substring("text", 1, sample_chars).alias("text"))
+              .join(F.broadcast(drawn.select("draw")), "draw", "left_semi").distinct())
     text = F.col("text")
     for pattern in FORMATS.values():
         text = F.regexp_replace(text, pattern, " ")
     words = F.explode(F.regexp_extract_all(text, F.lit(WORD), F.lit(0)))
     recurring = sample.select(words.alias("token")).groupBy("token").agg(F.count("*").alias("weight")).filter("weight > 1")
-    return (secrets.select(F.lit("secret").alias("label"), F.substring("span.value", 1, 1000).alias("token"),
-                           F.lit(1).cast("long").alias("weight"))
+    return (secrets.select(F.lit("secret").alias("label"), F.col("span.value").alias("token"), F.lit(1).cast("long").alias("weight"))
             .unionAll(recurring.select(F.lit("ordinary").alias("label"), "token", "weight")))
 
 
@@ -108,12 +115,9 @@ def randomness(token: Column, scores: list[float]) -> Column:
     """Mean log-likelihood ratio per character pair of ``token``."""
     table = F.split(F.lit(",".join(f"{x:.6g}" for x in scores)), ",").cast("array<double>")
 
-    def pair_score(i: Column) -> Column:
-        first, second = (F.position(F.substring(token, at, F.lit(1)), F.lit(ALPHABET)) for at in (i, i + 1))
-        return F.get(table, (first - 1) * len(ALPHABET) + second - 1)
-
-    total = F.aggregate(F.sequence(F.lit(1), F.length(token) - 1), F.lit(0.0), lambda acc, i: acc + pair_score(i))
-    return total / (F.length(token) - 1)
+    places = F.transform(F.split(token, ""), lambda c: F.position(c, F.lit(ALPHABET)) - 1)
+    pairs = _neighbours(places, lambda x, y: F.get(table, x * len(ALPHABET) + y))
+    return F.aggregate(pairs, F.lit(0.0), lambda total, score: total + F.coalesce(score, F.lit(0.0))) / (F.length(token) - 1)
 
 
 def find_secrets(docs: DataFrame, threshold: float = 1.0, sample_docs: int = 2000, sample_chars: int = 4000,

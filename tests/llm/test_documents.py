@@ -3,8 +3,11 @@
 All texts, names, numbers and keys are made up for the tests.
 """
 
+import hashlib
+import itertools
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -85,10 +88,58 @@ def test_lines_stay_in_the_last_document_only(spark):
 def test_line_runs_are_merged_in_levels(spark):
     runs = line_runs.LineRuns(spark, fanout=2)
     for doc in (5, 4, 3):
-        runs.add(spark.createDataFrame([(doc, 1, 1), (doc, doc, doc)], "doc_id long, h1 long, h2 long"))
+        runs.add(spark.createDataFrame([(doc, b"same"), (doc, b"own%d" % doc)], "doc_id long, line binary"))
     assert [len(level) for level in runs.levels] == [1, 1]
-    got = {tuple(r) for r in line_runs.merged(runs.rows()).collect()}
-    assert got == {(1, 1, 3, 5), (5, 5, 1, 5), (4, 4, 1, 4), (3, 3, 1, 3)}
+    got = {(bytes(r.line), r.n_docs, r.keeper) for r in line_runs.merged(runs.rows()).collect()}
+    assert got == {(b"same", 3, 5), (b"own5", 1, 5), (b"own4", 1, 4), (b"own3", 1, 3)}
+
+
+def test_long_texts_take_time_in_proportion(spark):
+    """A text of many distinct lines, and one random token of a megabyte."""
+    lines = [f"line {i} of a long text that others repeat in part" for i in range(100_000)]
+    texts = [(1, "\n".join(lines)), *((i, "\n".join(lines[::2])) for i in range(2, 6))]
+    start = time.monotonic()
+    found = {r.doc_id: (r.n_lines, r.n_dropped, r.kept) for r in line_runs.drop_repeated_lines(table(spark, texts)).select(
+        "doc_id", "n_lines", "n_dropped", F.md5("kept_text").alias("kept")).collect()}
+    kept = hashlib.md5("\n".join(lines[1::2]).encode()).hexdigest()
+    assert found[1] == (100_000, 50_000, kept) and found[2][:2] == found[4][:2] == (50_000, 50_000)
+    assert found[5][:2] == (50_000, 0)
+    rng = random.Random(5)
+    token = "".join(rng.choices(secret_scan.ALPHABET, k=1_000_000))
+    row = secret_scan.find_secrets(table(spark, [(1, f"see {token} password={token[:50]}")])).first()
+    assert [s["end"] - s["start"] for s in row.known] == [59]
+    assert time.monotonic() - start < 120
+
+
+def test_lines_equal_plain_python(spark):
+    rng = random.Random(8)
+    pool = [f"  Shared LINE number {i} with a tail of ordinary words \t" for i in range(30)] + ["short", "", "É" * 45, "é" * 45]
+    texts = {i: "\n".join(rng.choices([*pool, *map(str.upper, pool)], k=rng.randrange(12))) for i in range(60)}
+    fold = lambda line: line.strip(" \t\n\v\f\r").translate({c: c + 32 for c in range(65, 91)})
+    holders = defaultdict(set)
+    for i, text in texts.items():
+        for line in text.split("\n"):
+            holders[fold(line)].add(i)
+    cut = {k: max(v) for k, v in holders.items() if len(k) >= 40 and len(v) >= 5}
+    want = {i: "\n".join(x for x in t.split("\n") if cut.get(fold(x), i) == i) for i, t in texts.items()}
+    for batches in (None, 1, 7):
+        got = {r.doc_id: r.kept_text for r in line_runs.drop_repeated_lines(table(spark, texts.items()), batches=batches).collect()}
+        assert got == want and got != texts
+
+
+def test_alignment_keeps_to_its_band(monkeypatch):
+    """Few and frequent shingles, against the table method for common subsequences."""
+    rng = random.Random(4)
+    monkeypatch.setattr(near_copies, "FREQUENT", 3)
+    for _ in range(400):
+        a = [rng.randrange(rng.choice([2, 9, 60])) for _ in range(rng.randint(1, 40))]
+        b = [x for x in a if rng.random() < 0.95] + [rng.randrange(9) for _ in range(rng.randrange(3))]
+        best = [0] * (len(b) + 1)
+        for x in a:
+            best = [0, *itertools.accumulate((max(up, corner + (x == y)) for y, up, corner in zip(b, best[1:], best)), max)]
+        full = best[-1] / (len(a) + len(b) - best[-1])
+        got = near_copies.aligned_similarity(np.array(a, np.uint64), np.array(b, np.uint64), 0.8)
+        assert got == pytest.approx(full if full >= 0.8 - 1e-12 else 0)
 
 
 def test_near_copies_equal_brute_force(spark):
@@ -210,13 +261,14 @@ def test_languages_are_told_apart_on_held_out_texts(spark):
     syllables = {"aa": ["ka", "lu", "mi", "to"], "bb": ["sch", "ei", "ung", "ß"], "cc": ["что", "не", "на", "ла"]}
     text = lambda lang: " ".join("".join(rng.choices(syllables[lang], k=rng.randrange(1, 5))) for _ in range(30))
     rows = [(i, text(lang), lang) for i, lang in enumerate(list(syllables) * 60)]
-    docs = spark.createDataFrame(rows + [(900, None, "aa"), (901, "12 ... %", "bb"), (902, text("aa") * 500, None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame(rows + [(900, None, "aa"), (901, "12 ... %", "bb"), (902, text("aa") * 500, None), (903, "½ ² 12", "aa"),
+                                         (904, " ".join(text(x) for x in ["aa", "aa", "bb", "bb", "cc"] * 9), None)], "doc_id long, text string, lang string")
     network = language.train_language_network(docs.filter("doc_id % 4 <> 2"))
     got = {r.doc_id: (r.lang_pred, r.score) for r in language.identify_languages(docs, network).collect()}
     held_out = [i for i in range(180) if i % 4 == 2]
     assert np.mean([got[i][0] == rows[i][2] for i in held_out]) > 0.95
-    assert got[900] == got[901] == ("und", 0.0) and got[902][0] == "aa" and all(0 <= s <= 1 for _, s in got.values())
-    assert {900, 901}.isdisjoint(r.doc_id for r in language.keep_identified(docs, network).collect())
+    assert got[900] == got[901] == got[903] == ("und", 0.0) and got[902][0] == "aa" and all(0 <= s <= 1 for _, s in got.values())
+    assert {r.doc_id for r in language.keep_identified(docs, network).collect()} == {*range(180), 902}
 
 
 def test_large_buckets_lose_no_link(spark):
