@@ -20,6 +20,7 @@ from abunda.operators.diversity import diversity_by_rank as measure_diversity
 from abunda.operators.left_out import cross_study_scores
 from abunda.operators.meta_analysis import taxon_meta_analysis as combine_studies
 from abunda.operators.model_difference import model_differences
+from abunda.operators.similar_profiles import republished_profiles as find_republished
 from abunda.operators.variation import variation_by_factor as measure_variation
 from abunda.plans.datasets import StudyData
 from abunda.session import scratch_path, store
@@ -91,6 +92,12 @@ def diversity_by_rank(spark: SparkSession, root: str) -> DataFrame:
     return measure_diversity(pr.current_profiles(Study(spark, root).profile_counts))
 
 
+def republished_profiles(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of samples with nearly the same profile, such as one sample published twice."""
+    study = Study(spark, root)
+    return find_republished(pr.current_profiles(study.profile_counts), study.sample_meta)
+
+
 def taxon_meta_analysis(spark: SparkSession, root: str) -> DataFrame:
     """Taxa that differ between healthy and other samples consistently across studies."""
     data = _cohort_data(spark, root)

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from abunda.operators import (
-    coabundance, differential, diversity, left_out, meta_analysis, model_choice, model_difference, svc_search, variation,
+    coabundance, differential, diversity, left_out, meta_analysis, model_choice, model_difference,
+    similar_profiles, svc_search, variation,
 )
 from abunda.plans import statistics
 from abunda.session import scratch_path
@@ -23,6 +24,7 @@ CASES = {
     "variation_by_factor": (variation.VARIATION_SQL, ["factor"], "odd"),
     "model_difference_test": (model_difference.MODEL_DIFFERENCES_SQL, ["run_id", "dataset", "model_a", "model_b"], "odd"),
     "diversity_by_rank": (diversity.DIVERSITY_SQL, ["sample_id", "rank"], "odd"),
+    "republished_profiles": (similar_profiles.REPUBLISHED_PROFILES_SQL, ["sample_a", "sample_b"], "sf0.01"),
     "taxon_meta_analysis": (meta_analysis.META_ANALYSIS_SQL, ["taxon"], "sf0.01"),
     "taxon_network": (coabundance.TAXON_NETWORK_SQL, ["taxon_a", "taxon_b"], "odd"),
     "validation_choice": (model_choice.VALIDATION_CHOICE_SQL, MODEL, "sf0.1"),
@@ -48,6 +50,22 @@ def _profiles(spark, rng, n, taxa):
     return dense, spark.createDataFrame(rows, "sample_id string, taxon string, rel_abundance double")
 
 
+def test_similar_profiles_by_brute_force(spark):
+    """Copies, rescaled copies and profiles near the limit, for several limits."""
+    rng = np.random.default_rng(6)
+    dense = rng.dirichlet(np.full(30, 0.3), 12).repeat(5, axis=0)
+    dense = np.where(dense < 0.003, 0, dense) * rng.choice([1, 1, 0.5, 3], dense.shape) * rng.choice([1, 100], (60, 1))
+    dense[5] = dense[6] * 7
+    rows = spark.createDataFrame([(f"s{i:02}", f"t{j}", float(x)) for (i, j), x in np.ndenumerate(dense) if x],
+                                 "sample_id string, taxon string, rel_abundance double")
+    shares = dense / dense.sum(axis=1, keepdims=True)
+    for limit in (0.1, 0.3, 0.95):
+        want = {(f"s{a:02}", f"s{b:02}"): d for a, b in itertools.combinations(range(60), 2)
+                if (d := 1 - np.minimum(shares[a], shares[b]).sum()) <= limit}
+        found = {(r.sample_a, r.sample_b): r.distance for r in similar_profiles.similar_profiles(rows, limit).collect()}
+        assert found == pytest.approx(want, abs=1e-9) and found["s05", "s06"] == 0
+
+
 def test_differential_taxa_by_brute_force(spark):
     rng = np.random.default_rng(1)
     dense, rows = _profiles(spark, rng, 60, 25)
