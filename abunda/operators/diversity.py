@@ -22,14 +22,16 @@ def clades(taxa: DataFrame) -> DataFrame:
     return taxa.select("taxon").distinct().select("taxon", F.inline(F.array(*map(cut, RANKS))))
 
 
-def diversity_by_rank(current: DataFrame) -> DataFrame:
+def diversity_by_rank(current: DataFrame, taxa: DataFrame) -> DataFrame:
     """Per sample and rank: clades present, Shannon diversity of their shares, and
     the first clade in byte order among those of the largest share.
 
-    Shares are relative to the sample's total, so fractions and percentages
+    ``taxa`` holds at least the taxa of ``current``, repeats allowed.  Shares are relative to the sample's total, so fractions and percentages
     compare alike.  The clades of one sample, a short list, are weighed together.
+    Every row counts at seven ranks, so the rows of a sample are brought together
+    before they multiply, and the clades, a dictionary of the taxa, are broadcast.
     """
-    sums = (current.join(clades(current), "taxon").groupBy("sample_id", "rank", "clade")
+    sums = (current.join(F.broadcast(clades(taxa)), "taxon").groupBy("sample_id", "rank", "clade")
             .agg(F.sum("rel_abundance").alias("amount")))
     lists = sums.groupBy("sample_id", "rank").agg(F.sum("amount").alias("total"), F.collect_list(F.struct("clade", "amount")).alias("parts"))
     shares = lists.withColumn("parts", F.transform("parts", lambda p: F.struct(p["clade"].alias("clade"), (p["amount"] / F.col("total")).alias("share"))))

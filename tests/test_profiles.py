@@ -5,6 +5,7 @@ import itertools
 import random
 
 from abunda.operators import profiles as pr
+from abunda.operators.diversity import diversity_by_rank
 
 SCHEMA = ("sample_id string, study_name string, taxon string, rel_abundance double, "
           "released_at timestamp, loaded_at timestamp")
@@ -66,3 +67,19 @@ def test_copies_collapse_before_the_shuffle(spark):
     plan = pr.current_profiles(df)._jdf.queryExecution().executedPlan().toString()
     first_exchange = plan[plan.index("Exchange"):]
     assert "Aggregate" in first_exchange.split("\n", 1)[1].split("Scan")[0]
+
+
+def test_rows_are_never_dealt_out_by_study(spark):
+    df = spark.createDataFrame([("a", "S", "t", 1.0, dt.datetime(2020, 1, 1),
+                                 dt.datetime(2020, 1, 1))], SCHEMA)
+    plan = pr.current_profiles(df)._jdf.queryExecution().executedPlan().toString()
+    assert "hashpartitioning(_study" not in plan and "hashpartitioning(sample_id" in plan
+
+
+def test_ranks_multiply_rows_only_after_the_last_exchange(spark):
+    day = dt.datetime(2020, 1, 1)
+    df = spark.createDataFrame([("a", "S", "k__A|p__B", 1.0, day, day), ("a", "S", "k__A|p__C", 3.0, day, day)], SCHEMA)
+    out = diversity_by_rank(pr.current_profiles(df), df)
+    assert "hashpartitioning(sample_id, rank" not in out._jdf.queryExecution().executedPlan().toString()
+    got = {r["rank"]: (r.clades, r.top_clade, r.top_share) for r in out.collect()}
+    assert got["k"] == (1, "k__A", 1.0) and got["p"] == (2, "k__A|p__C", 0.75) and len(got) == 7
