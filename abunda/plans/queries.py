@@ -222,9 +222,8 @@ def wide_table_roundtrip(spark: SparkSession, root: str) -> DataFrame:
 def panel_profiles(spark: SparkSession, root: str) -> DataFrame:
     """Cohort profile rows of taxa whose species is in the panel."""
     st = _study(spark, root)
-    current = _current(st)
-    return fe.panel_profiles(current, co.labeled_cohort(st.sample_meta, current),
-                             fe.scan_panel(st.panel_lines))
+    current, cohort = _labeled_with_rows(st)
+    return fe.panel_profiles(current, cohort, fe.scan_panel(st.panel_lines))
 
 
 def panel_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
