@@ -243,7 +243,7 @@ def one_hot_demographics(spark: SparkSession, root: str) -> DataFrame:
 def standardize_age(spark: SparkSession, root: str) -> DataFrame:
     """Cohort age as a z-score (population deviation)."""
     st = _study(spark, root)
-    return fe.standardize(co.labeled_cohort(st.sample_meta, _current(st)), "age").select(
+    return fe.standardize(cut_lineage(co.labeled_cohort(st.sample_meta, _current(st))), "age").select(
         "sample_id", "age_z")
 
 
