@@ -255,8 +255,8 @@ def clr_transform(spark: SparkSession, root: str) -> DataFrame:
 def taxon_share(spark: SparkSession, root: str) -> DataFrame:
     """Each taxon's share of the cohort's total abundance."""
     st = _study(spark, root)
-    current = _current(st)
-    return fe.taxon_share(tx.profiles_of(current, co.labeled_cohort(st.sample_meta, current)))
+    current, cohort = _labeled_with_rows(st)
+    return fe.taxon_share(tx.profiles_of(current, cohort))
 
 
 def low_abundance_filter(spark: SparkSession, root: str, min_pct: float = 0.1) -> DataFrame:
