@@ -237,7 +237,7 @@ def panel_feature_vectors(spark: SparkSession, root: str) -> DataFrame:
 def one_hot_demographics(spark: SparkSession, root: str) -> DataFrame:
     """One-hot encoded demographics of the cohort, first level dropped."""
     st = _study(spark, root)
-    return fe.one_hot_demographics(co.labeled_cohort(st.sample_meta, _current(st)))
+    return fe.one_hot_demographics(cut_lineage(co.labeled_cohort(st.sample_meta, _current(st))))
 
 
 def standardize_age(spark: SparkSession, root: str) -> DataFrame:

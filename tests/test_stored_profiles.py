@@ -27,7 +27,7 @@ def study(spark, tmp_root):
 
 
 @pytest.mark.parametrize("job, rows", [
-    ("panel_profiles", 8), ("clr_transform", 24), ("standardize_age", 8), ("taxon_share", 3),
+    ("panel_profiles", 8), ("clr_transform", 24), ("taxon_share", 3), ("standardize_age", 8), ("one_hot_demographics", 8),
 ])
 def test_result_is_read_from_stored_profiles(spark, study, job, rows):
     out = getattr(queries, job)(spark, study)
