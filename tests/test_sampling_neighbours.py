@@ -143,3 +143,19 @@ def test_far_clusters_are_ruled_out():
     radii = np.array([away[i * 50:(i + 1) * 50, i].max() for i in range(5)])
     visited = nb.in_reach(away, radii, np.full(250, 2.0))
     assert visited.sum() == 250 and nb.in_reach(away, radii, np.full(250, np.inf)).all()
+
+
+def test_rows_are_copied_to_few_cells(spark, monkeypatch):
+    """However small the blocks asked for, a row meets only a few blocks of the other side."""
+    df, x = _vectors(spark, n=400, d=3)
+    copies, cells = [], nb._topk_cells
+
+    def count_copies(queries, candidates, *rest):
+        copies.extend([queries.count(), candidates.count()])
+        return cells(queries, candidates, *rest)
+
+    monkeypatch.setattr(nb, "_topk_cells", count_copies)
+    got = nb.nearest_neighbours(df, df, 5, exclude_self=True, block_rows=16).toPandas()
+    assert max(copies) <= 8 * len(x)
+    lists = got.sort_values(["qid", "rank"]).groupby("qid")["cid"].apply(list).to_dict()
+    assert lists == _brute(x, 5)
