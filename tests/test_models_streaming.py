@@ -43,6 +43,17 @@ def test_learned_models_beat_chance_on_a_planted_signal(spark):
     assert _test_auc(mo.majority_classifier(df)) == 0.5
 
 
+def test_large_forest_is_fitted_a_few_trees_at_a_time(spark, monkeypatch):
+    df, *_ = _planted(spark)
+    sizes, estimator = [], mo.forest_estimator
+    monkeypatch.setattr(mo, "FOREST_ROWS", 7 * 320, raising=False)
+    monkeypatch.setattr(mo, "forest_estimator", lambda trees, **kw: sizes.append(trees) or estimator(trees=trees, **kw))
+    scores, importances = mo.fit_forest(df, trees=20)
+    assert sizes == [7, 7, 6]
+    assert scores.count() == 400 and _test_auc(scores) > 0.8
+    assert importances.argmax() == 0 and abs(importances.sum() - 1) < 1e-9
+
+
 def test_linear_svc_reaches_the_optimum(spark):
     df, x, y, split = _planted(spark)
     C = 1.0
