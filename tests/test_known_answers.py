@@ -119,3 +119,19 @@ def test_scores_tied_across_labels_count_half(spark):
     pr = sorted((r.point, r.recall, r.precision) for r in me.pr_curve(df).collect())
     assert pr == [(0, 1.0, 0.5), (1, 0.0, 1.0)]
     assert F is not None
+
+
+def test_species_are_named_once_per_taxon(spark, monkeypatch):
+    """Panel taxa are picked from the few distinct lineages, not row by row."""
+    named = spark.sparkContext.accumulator(0)
+
+    def species(taxon):
+        named.add(1)
+        return "s__" + taxon.split("s__")[1]
+
+    monkeypatch.setattr(fe, "species_name", F.udf(species).asNondeterministic())
+    rows = spark.createDataFrame([(f"s{i}", f"k__A|s__T{t}", 1.0) for i in range(200) for t in range(3)],
+                                 "sample_id string, taxon string, rel_abundance double")
+    out = fe.panel_profiles(rows, rows.select("sample_id").distinct(), spark.createDataFrame([("s__T1",)], "species string"))
+    assert {(r.taxon, r.species) for r in out.collect()} == {("k__A|s__T1", "s__T1")}
+    assert named.value < 200
