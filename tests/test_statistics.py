@@ -66,6 +66,20 @@ def test_similar_profiles_by_brute_force(spark):
         assert found == pytest.approx(want, abs=1e-9) and found["s05", "s06"] == 0
 
 
+def test_similar_profiles_meet_across_blocks(spark):
+    """Samples in many blocks, with more taxa than the leading ones: no pair is lost or listed twice."""
+    rng = np.random.default_rng(8)
+    dense = rng.dirichlet(np.full(300, 0.05), 40).repeat(3, axis=0) * rng.uniform(0.7, 1.3, (120, 300))
+    shares = dense / dense.sum(axis=1, keepdims=True)
+    rows = spark.createDataFrame([(f"s{i:03}", f"t{j}", float(x)) for (i, j), x in np.ndenumerate(dense)],
+                                 "sample_id string, taxon string, rel_abundance double")
+    want = {(f"s{a:03}", f"s{b:03}"): d for a, b in itertools.combinations(range(120), 2)
+            if (d := 1 - np.minimum(shares[a], shares[b]).sum()) <= 0.3}
+    found = similar_profiles.similar_profiles(rows, block_rows=20).collect()
+    assert len(found) == len(want) >= 120
+    assert {(r.sample_a, r.sample_b): r.distance for r in found} == pytest.approx(want, abs=1e-9)
+
+
 def test_differential_taxa_by_brute_force(spark):
     rng = np.random.default_rng(1)
     dense, rows = _profiles(spark, rng, 60, 25)
