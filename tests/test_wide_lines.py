@@ -6,7 +6,7 @@ import os
 from pyspark.sql import functions as F
 
 from abunda.operators.features import dense_vectors
-from abunda.sources.wide import _with_header
+from abunda.sources.wide import _with_header, wide_cohort, wide_rows, write_wide_rows
 
 
 def test_every_file_starts_with_the_header_without_python_workers(spark, tmp_root):
@@ -32,3 +32,21 @@ def test_dense_vectors_place_entries_without_a_search_per_position(spark):
     assert {r.sample_id: r.features for r in out.collect()} == {
         "a": [-1.0, 1.0, -1.0, -1.0, 4.0], "b": [0.5, 0.0, 0.0, 0.0, 0.0], "c": [7.0] * 5}
     assert dense_vectors(rows.limit(0), names.limit(0), samples, 0).first()["features"] == []
+
+
+def test_wide_rows_hold_present_taxa_only_and_are_written_in_full(spark, tmp_root):
+    rows = spark.createDataFrame([("a", "t4", 4.0), ("a", "t1", 1e-4), ("b", "t0", 0.5), ("d", "t2", 1.0), ("d", "t3", 2.0)],
+                                 "sample_id string, taxon string, rel_abundance double")
+    samples = spark.createDataFrame([("b", "x,y"), ("a", None), ("c", "z")], "sample_id string, note string")
+    table = wide_rows(samples, rows, ["note"])
+    assert {r.sample_id: len(r.entries) for r in table.frame.collect()} == {"a": 2, "b": 1, "c": 0}
+    cells = {"a": [0.0, 1e-4, 0.0, 0.0, 4.0], "b": [0.5, 0.0, 0.0, 0.0, 0.0], "c": [0.0] * 5}
+    wide = wide_cohort(table)
+    assert wide.columns == ["sample_id", "note", *[f"t{i}" for i in range(5)]]
+    assert {r[0]: list(r[2:]) for r in wide.collect()} == cells
+    for with_metadata, head, notes in ((True, ",sample_id,note", {"a": ",NA", "b": ',"x,y"', "c": ",z"}), (False, ",sample_id", dict.fromkeys("abc", ""))):
+        path = os.path.join(tmp_root, f"wide-{with_metadata}")
+        write_wide_rows(table, path, with_metadata)
+        lines = {line for f in glob.glob(f"{path}/part-*") for line in open(f).read().split("\n") if line}
+        assert lines == {f"{head},t0,t1,t2,t3,t4", *[
+            f"{i},{s}{notes[s]}," + ",".join("1.0E-4" if x == 1e-4 else str(x) for x in cells[s]) for i, s in enumerate("abc", 1)]}
