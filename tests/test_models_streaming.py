@@ -33,6 +33,16 @@ def _test_auc(scored):
     return me.roc_auc(preds).first()["roc_auc"]
 
 
+def test_calibrated_svc_scores_rows_without_shuffling_them(spark):
+    df, _, y, _ = _planted(spark)
+    out = mo.calibrated_svc(df)
+    assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+    rows = out.orderBy("sample_id").collect()
+    scores = np.array([r.score for r in rows])
+    assert [r.prediction for r in rows] == list((scores > 0.5).astype(int)) and _test_auc(out) > 0.9
+    assert scores.mean() == pytest.approx(y.mean(), abs=0.03)  # calibrated: probabilities, not margins
+
+
 def test_learned_models_beat_chance_on_a_planted_signal(spark):
     df, *_ = _planted(spark)
     assert _test_auc(mo.fit_logistic(df)) > 0.9
