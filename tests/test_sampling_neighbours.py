@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from abunda.operators import neighbours as nb
 from abunda.operators import sampling as sa
 from abunda.operators.oversample import smote
+from abunda.session import store
 
 
 def _labelled(spark, n=200, positives=60):
@@ -36,6 +37,19 @@ def test_undersample_balances_train_only(spark):
             == split.where(F.col("split") != "train").count())
 
 
+def test_undersample_shuffles_no_vectors(spark):
+    rows = store(sa.stratified_split(_labelled(spark)).withColumn("features", F.array(F.lit(1.0))), "split-rows")
+    plan = sa.undersample(rows)._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
+def test_undersample_counts_rows_of_one_key_apart(spark):
+    rows = [("same", 0, "train")] * 7 + [("a", 1, "train"), ("b", 1, "train"), ("c", 1, "train"), ("d", 0, "val")]
+    out = sa.undersample(spark.createDataFrame(rows, "sample_id string, healthy int, split string"))
+    counts = {(r.split, r.healthy): r["count"] for r in out.groupBy("split", "healthy").count().collect()}
+    assert counts == {("train", 0): 3, ("train", 1): 3, ("val", 0): 1}
+
+
 def test_folds_are_balanced(spark):
     df = _labelled(spark, 103, 31).withColumn("dataset", F.lit("d"))
     folds = sa.stratified_folds(df).toPandas()
